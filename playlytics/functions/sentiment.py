@@ -58,22 +58,29 @@ def tokens(review: Column) -> Column:
 def token_scores(tokens: Column, lexicon: Column) -> Column:
     """Array of decimal scores of the scored tokens.
 
-    ``tokens`` should be a materialized column: the lambda reads neighbours by
-    index, which must not re-run the tokenizer.
+    Each token is paired with the one or two tokens before it by zipping the
+    token array with copies shifted right, so the lambda only reads its own
+    element: the cost stays linear in the token count even when the optimizer
+    inlines the tokenizer into this expression.
     """
+    none = F.lit(None).cast("string")
+    prev1 = F.concat(F.array(none), tokens)
+    prev2 = F.concat(F.array(none, none), tokens)
 
-    def score(token: Column, i: Column) -> Column:
+    def pair(token: Column, before: Column) -> Column:
+        return F.struct(token.alias("t"), before.alias("p1"))
+
+    def score(cur: Column, before2: Column) -> Column:
+        token, before1 = cur["t"], cur["p1"]
         polarity = F.try_element_at(lexicon, token)
-        prev1 = F.get(tokens, i - 1)
-        prev2 = F.get(tokens, i - 2)
-        intensified = _is_intensifier(prev1)
-        negated = _is_negation(prev1) | (intensified & _is_negation(prev2))
+        intensified = _is_intensifier(before1)
+        negated = _is_negation(before1) | (intensified & _is_negation(before2))
         boosted = F.least(F.greatest(polarity * F.lit(INTENSIFY_FACTOR).cast("decimal(2,1)"), F.lit(-1)), F.lit(1))
         value = F.when(intensified, boosted).otherwise(polarity).cast(SCORE_TYPE)
         value = F.when(negated, value * F.lit(NEGATE_FACTOR).cast("decimal(2,1)")).otherwise(value)
-        return value.cast(SCORE_TYPE)
+        return F.when(token.isNotNull(), value.cast(SCORE_TYPE))
 
-    scored = F.transform(tokens, score)
+    scored = F.zip_with(F.zip_with(tokens, prev1, pair), prev2, score)
     return F.filter(scored, lambda x: x.isNotNull())
 
 
