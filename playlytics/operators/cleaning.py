@@ -90,13 +90,18 @@ def numeric_player_ids(items: DataFrame) -> DataFrame:
     )
 
 
-def flatten_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review element with its player's id and profile address."""
-    return reviews.select("user_id", "user_url", F.inline("reviews"))
+def flatten_reviews(reviews: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per review element with its player's id and profile address.
+
+    Columns named in ``keep`` (such as the dump line a record came from) are
+    carried along after the element fields.
+    """
+    keep = keep or []
+    return reviews.select("user_id", "user_url", F.inline("reviews"), *keep)
 
 
-def clean_reviews(reviews: DataFrame, lexicon: DataFrame,
-                  polarity: bool = False) -> tuple[DataFrame, DataFrame]:
+def clean_reviews(reviews: DataFrame, lexicon: DataFrame, polarity: bool = False,
+                  keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed review table with a sentiment code per review.
 
     Drops elements with fewer than two non-null values (element fields plus
@@ -105,8 +110,10 @@ def clean_reviews(reviews: DataFrame, lexicon: DataFrame,
     without a year stay as null; unreadable or impossible dates drop the row.
     With ``polarity=True`` the mean lexicon polarity is kept as ``polarity``.
     """
-    flat = flatten_reviews(reviews)
-    flat = flat.where(non_null_count(flat.columns) >= REVIEWS_MIN_VALUES)
+    keep = keep or []
+    flat = flatten_reviews(reviews, keep)
+    counted = [c for c in flat.columns if c not in keep]
+    flat = flat.where(non_null_count(counted) >= REVIEWS_MIN_VALUES)
     trimmed_id = F.trim(F.col("item_id"))
     ok = is_digit_id(trimmed_id)
     typed = (
@@ -119,24 +126,26 @@ def clean_reviews(reviews: DataFrame, lexicon: DataFrame,
             posted_date(F.col("posted")).alias("posted"),
             "recommend",
             "review",
+            *keep,
         )
     )
     extra = ["polarity"] if polarity else []
     cleaned = with_sentiment(typed, lexicon, polarity_col="polarity" if polarity else None)
-    cleaned = cleaned.select(*REVIEWS_COLUMNS, *extra)
+    cleaned = cleaned.select(*keep, *REVIEWS_COLUMNS, *extra)
     quarantine = flat.where(~ok).withColumn("reason", F.lit("item_id is not a number"))
     return cleaned, quarantine
 
 
-def review_facts(reviews: DataFrame, games: DataFrame) -> DataFrame:
+def review_facts(reviews: DataFrame, games: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Review × catalog rows: every matching pair of review and game row.
 
     A repeated catalog id repeats its reviews; reviews of unknown games
     vanish. The join side is chosen by adaptive execution from measured sizes.
     """
+    keep = keep or []
     g = games.select(F.col("id").alias("_gid"), "title", "release_date")
     return (
-        reviews.select("item_id", "posted", "sentiment_analysis", "recommend")
+        reviews.select("item_id", "posted", "sentiment_analysis", "recommend", *keep)
         .join(g, F.col("item_id") == F.col("_gid"), "inner")
         .select(
             "posted",
@@ -145,5 +154,6 @@ def review_facts(reviews: DataFrame, games: DataFrame) -> DataFrame:
             "recommend",
             "release_date",
             F.year("posted").alias("posted_year"),
+            *keep,
         )
     )

@@ -1,7 +1,7 @@
 """Session helpers: building a session and locating shared output folders.
 
 Tables written by the jobs go under an output root that is read from the
-session: the setting ``playlytics.output.dir`` when present, otherwise the
+session: the setting ``spark.playlytics.output.dir`` when present, otherwise the
 session's warehouse directory, which on a cluster names shared storage. Lineage
 is cut with ``DataFrame.checkpoint`` into ``spark.checkpoint.dir``; a folder is
 chosen under the output root only when the session names none.
@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "playlytics.output.dir"
+OUTPUT_DIR_CONF = "spark.playlytics.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "playlytics", **conf: str) -> SparkSession:
