@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.functions.dates import POSTED_BAD, iso_date, posted_date, posted_status
+from playlytics.functions.dates import MONTH_NUMBERS, POSTED_BAD, iso_date, posted_date, posted_status
 from playlytics.functions.numbers import SMALL_INTEGER, digits_to_long, is_digit_id
 from playlytics.functions.sentiment import with_sentiment
 
@@ -157,3 +157,107 @@ def review_facts(reviews: DataFrame, games: DataFrame, keep: list[str] | None =
             *keep,
         )
     )
+
+
+# DuckDB SQL stating what the cleaners return, over the raw tables as views.
+# The query checks compose these as common table expressions.
+
+CLEAN_ITEMS_SQL = """
+SELECT DISTINCT user_id, TRY_CAST(it.item_id AS BIGINT) AS item_id, it.item_name AS item_name,
+       it.playtime_forever AS playtime_forever
+FROM (SELECT user_id, UNNEST(items) AS it FROM user_libraries)
+WHERE regexp_full_match(it.item_id, '[0-9]+') AND TRY_CAST(it.item_id AS BIGINT) IS NOT NULL
+  AND user_id IS NOT NULL AND it.item_name IS NOT NULL AND it.playtime_forever IS NOT NULL
+"""
+
+CLEAN_ITEMS_NUMERIC_IDS_SQL = f"""
+SELECT DISTINCT CAST(user_id AS BIGINT) AS user_id, item_id, item_name, playtime_forever
+FROM ({CLEAN_ITEMS_SQL})
+WHERE regexp_full_match(user_id, '[0-9]{{1,18}}')
+"""
+
+CLEAN_GAMES_SQL = """
+SELECT COALESCE(TRY_CAST(id AS BIGINT), 0) AS id, lower(title) AS title, genres, tags,
+       CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+            THEN CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) END AS release_date,
+       price, developer
+FROM game_catalog
+WHERE (CAST(id IS NOT NULL AS INT) + CAST(title IS NOT NULL AS INT) + CAST(app_name IS NOT NULL AS INT)
+       + CAST(genres IS NOT NULL AS INT) + CAST(tags IS NOT NULL AS INT) + CAST(specs IS NOT NULL AS INT)
+       + CAST(release_date IS NOT NULL AS INT) + CAST(price IS NOT NULL AS INT)
+       + CAST(publisher IS NOT NULL AS INT) + CAST(developer IS NOT NULL AS INT)
+       + CAST(reviews_url IS NOT NULL AS INT) + CAST(early_access IS NOT NULL AS INT)) >= 5
+  AND (id IS NULL OR (regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL))
+"""
+
+
+def _month_case(expr: str) -> str:
+    whens = " ".join(f"WHEN '{name}' THEN {number}" for name, number in MONTH_NUMBERS.items())
+    return f"(CASE lower({expr}) {whens} END)"
+
+
+_WITH_YEAR = r"^\s*(?i:posted)\s+([A-Za-z]+)\s+(\d{1,2}),\s*(\d{4})\.?\s*$"
+_WITHOUT_YEAR = r"^\s*(?i:posted)\s+([A-Za-z]+)\s+(\d{1,2})\.?\s*$"
+
+# Review elements with their parsed date and date status (full, no_year, bad).
+REVIEW_DATES_SQL = f"""
+SELECT *,
+  CASE WHEN regexp_matches(posted, '{_WITH_YEAR}') THEN TRY_CAST(printf('%04d-%02d-%02d',
+       CAST(regexp_extract(posted, '{_WITH_YEAR}', 3) AS INT),
+       {_month_case(f"regexp_extract(posted, '{_WITH_YEAR}', 1)")},
+       CAST(regexp_extract(posted, '{_WITH_YEAR}', 2) AS INT)) AS DATE) END AS posted_date,
+  CASE WHEN regexp_matches(posted, '{_WITHOUT_YEAR}') THEN TRY_CAST(printf('2000-%02d-%02d',
+       {_month_case(f"regexp_extract(posted, '{_WITHOUT_YEAR}', 1)")},
+       CAST(regexp_extract(posted, '{_WITHOUT_YEAR}', 2) AS INT)) AS DATE) END AS no_year_date
+FROM (SELECT user_id, user_url, r.funny, r.posted, r.last_edited, r.item_id, r.helpful, r.recommend, r.review
+      FROM (SELECT user_id, user_url, UNNEST(reviews) AS r FROM user_reviews))
+"""
+
+# Typed review rows before sentiment, with a row number to score them by.
+REVIEWS_UNSCORED_SQL = f"""
+SELECT row_number() OVER () AS rid, user_id, user_url, TRY_CAST(trim(item_id) AS BIGINT) AS item_id,
+       posted_date AS posted, recommend, review
+FROM ({REVIEW_DATES_SQL})
+WHERE (CAST(user_id IS NOT NULL AS INT) + CAST(user_url IS NOT NULL AS INT) + CAST(funny IS NOT NULL AS INT)
+       + CAST(posted IS NOT NULL AS INT) + CAST(last_edited IS NOT NULL AS INT) + CAST(item_id IS NOT NULL AS INT)
+       + CAST(helpful IS NOT NULL AS INT) + CAST(recommend IS NOT NULL AS INT) + CAST(review IS NOT NULL AS INT)) >= 2
+  AND regexp_full_match(trim(item_id), '[0-9]+') AND TRY_CAST(trim(item_id) AS BIGINT) IS NOT NULL
+  AND (posted_date IS NOT NULL OR no_year_date IS NOT NULL)
+"""
+
+# Lexicon scores per review: every token with its two predecessors, joined to the word list.
+REVIEW_SCORES_SQL = f"""
+WITH base AS ({REVIEWS_UNSCORED_SQL}),
+toks AS (SELECT rid, regexp_extract_all(lower(review), '[\\p{{L}}'']+') AS t FROM base),
+pos AS (SELECT rid, t, generate_subscripts(t, 1) AS i FROM toks),
+tok AS (SELECT rid, t[i] AS w, CASE WHEN i > 1 THEN t[i - 1] END AS p1, CASE WHEN i > 2 THEN t[i - 2] END AS p2
+        FROM pos),
+scored AS (
+  SELECT rid,
+    CAST(CASE WHEN (p1 IN ('not', 'no', 'never') OR suffix(p1, 'n''t'))
+                   OR (p1 IN ('very', 'really', 'extremely') AND (p2 IN ('not', 'no', 'never') OR suffix(p2, 'n''t')))
+              THEN CAST(CASE WHEN p1 IN ('very', 'really', 'extremely')
+                             THEN LEAST(GREATEST(l.polarity * 1.3, -1), 1) ELSE l.polarity END AS DECIMAL(12, 6)) * -0.5
+              ELSE CAST(CASE WHEN p1 IN ('very', 'really', 'extremely')
+                             THEN LEAST(GREATEST(l.polarity * 1.3, -1), 1) ELSE l.polarity END AS DECIMAL(12, 6))
+         END AS DECIMAL(12, 6)) AS s
+  FROM tok JOIN sentiment_lexicon l ON l.word = tok.w),
+agg AS (SELECT rid, SUM(s) AS total, COUNT(*) AS n FROM scored GROUP BY rid)
+SELECT base.*, COALESCE(agg.total, 0) AS total, COALESCE(agg.n, 0) AS n,
+       CASE WHEN COALESCE(agg.n, 0) = 0 THEN 0.0 ELSE CAST(agg.total AS DOUBLE) / agg.n END AS polarity,
+       CASE WHEN review IS NULL OR COALESCE(agg.n, 0) = 0 THEN 1
+            WHEN agg.total < -0.2 * agg.n THEN 0
+            WHEN agg.total > 0.2 * agg.n THEN 2 ELSE 1 END AS sentiment_analysis
+FROM base LEFT JOIN agg USING (rid)
+"""
+
+CLEAN_REVIEWS_SQL = f"""
+SELECT user_id, user_url, item_id, posted, recommend, review, CAST(sentiment_analysis AS INT) AS sentiment_analysis
+FROM ({REVIEW_SCORES_SQL})
+"""
+
+REVIEW_FACTS_SQL = f"""
+SELECT r.posted, g.title, r.sentiment_analysis, r.recommend, g.release_date,
+       CAST(year(r.posted) AS INT) AS posted_year
+FROM ({CLEAN_REVIEWS_SQL}) r JOIN ({CLEAN_GAMES_SQL}) g ON r.item_id = g.id
+"""

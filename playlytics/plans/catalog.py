@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.functions.numbers import price_number
+from playlytics.operators import cleaning
 from playlytics.functions.text import feature_text
 from playlytics.plans.inputs import Inputs
 
@@ -96,3 +97,43 @@ def genre_frequency_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_id_conflicts_table(Inputs(spark, data_dir).games)
+
+
+# DuckDB SQL stating what the jobs above return with their default parameters.
+
+_GAMES = f"WITH games AS ({cleaning.CLEAN_GAMES_SQL})"
+# Plain decimal numeral after trimming spaces, else 0.
+PRICE_NUMBER_SQL = ("COALESCE(CASE WHEN regexp_full_match(trim(price), '([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+                    "THEN TRY_CAST(trim(price) AS DOUBLE) END, 0.0)")
+
+GAME_LOOKUP_SQL = f"""{_GAMES}
+SELECT id, title, genres, tags, release_date, price FROM games WHERE id = 777770
+ORDER BY title NULLS LAST,
+         concat(COALESCE(array_to_string(tags, ' '), ''), ' ', COALESCE(array_to_string(genres, ' '), ''))
+LIMIT 1
+"""
+
+GAME_PRICES_SQL = f"""{_GAMES}
+SELECT id, price AS price_text, {PRICE_NUMBER_SQL} AS price FROM games
+"""
+
+COMPLETE_GAMES_SQL = """id IS NOT NULL AND title IS NOT NULL AND genres IS NOT NULL AND tags IS NOT NULL
+  AND release_date IS NOT NULL AND price IS NOT NULL AND developer IS NOT NULL"""
+
+GENRE_FREQUENCY_SQL = f"""{_GAMES}
+SELECT genre, COUNT(*) AS n_games FROM (SELECT UNNEST(genres) AS genre FROM games WHERE {COMPLETE_GAMES_SQL})
+WHERE genre IS NOT NULL GROUP BY genre HAVING COUNT(*) >= 1000
+"""
+
+GENRE_FREQUENCY_FROM_TEXT_SQL = f"""{_GAMES}
+SELECT genre, COUNT(*) AS n_games
+FROM (SELECT trim(UNNEST(string_split(array_to_string(genres, ', '), ','))) AS genre
+      FROM games WHERE genres IS NOT NULL)
+WHERE genre <> '' GROUP BY genre
+"""
+
+CATALOG_ID_CONFLICTS_SQL = f"""{_GAMES}
+SELECT id, COUNT(*) AS n_rows, COUNT(DISTINCT title) AS n_titles,
+       COUNT(DISTINCT (id, title, genres, tags, release_date, price, developer)) AS n_distinct_rows
+FROM games GROUP BY id HAVING COUNT(*) >= 2
+"""

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.functions.numbers import price_number
+from playlytics.operators import cleaning
 from playlytics.operators.genres import games_by_genre, join_catalog
 from playlytics.operators.ranking import top_k
-from playlytics.plans.catalog import complete_games
+from playlytics.plans.catalog import COMPLETE_GAMES_SQL, PRICE_NUMBER_SQL, complete_games
 from playlytics.plans.inputs import Inputs
 
 N_BINS = 30
@@ -217,3 +218,59 @@ def approx_most_owned_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_players_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return approx_players_per_genre_table(inp.items, inp.games)
+
+
+# DuckDB SQL stating what the jobs above return.
+
+_ITEMS = f"WITH items AS ({cleaning.CLEAN_ITEMS_SQL})"
+_PLAYTIME_X = f"{_ITEMS}, xs AS (SELECT ln(1 + playtime_forever) AS x FROM items WHERE playtime_forever > 0)"
+_PRICE_X = f"""WITH games AS ({cleaning.CLEAN_GAMES_SQL}),
+xs AS (SELECT ln(1 + {PRICE_NUMBER_SQL}) AS x FROM games WHERE {COMPLETE_GAMES_SQL})"""
+
+
+def _histogram_sql(values: str) -> str:
+    return f"""{values},
+st AS (SELECT CASE WHEN MIN(x) = MAX(x) THEN MIN(x) - 0.5 ELSE MIN(x) END AS lo,
+              CASE WHEN MIN(x) = MAX(x) THEN MAX(x) + 0.5 ELSE MAX(x) END AS hi FROM xs HAVING COUNT(*) > 0),
+w AS (SELECT lo, (hi - lo) / 30 AS w FROM st),
+b AS (SELECT CAST(LEAST(floor((x - w.lo) / w.w), 29) AS INT) AS bin FROM xs, w)
+SELECT CAST(r.bin AS INT) AS bin, w.lo + r.bin * w.w AS lo_edge, w.lo + (r.bin + 1) * w.w AS hi_edge,
+       (SELECT COUNT(*) FROM b WHERE b.bin = r.bin) AS n
+FROM range(30) r(bin), w
+"""
+
+
+PRICE_HISTOGRAM_SQL = _histogram_sql(_PRICE_X)
+PLAYTIME_HISTOGRAM_SQL = _histogram_sql(_PLAYTIME_X)
+
+PLAYTIME_BOX_SUMMARY_SQL = f"""{_PLAYTIME_X},
+q AS (SELECT COUNT(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM xs HAVING COUNT(*) > 0)
+SELECT n, q1, median, q3, q3 - q1 AS iqr,
+       (SELECT MIN(x) FROM xs WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       (SELECT MAX(x) FROM xs WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+FROM q
+"""
+
+PLAYTIME_OUTLIERS_SQL = f"""{_PLAYTIME_X},
+q AS (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM xs)
+SELECT user_id, item_id, item_name, playtime_forever, ln(1 + playtime_forever) AS x
+FROM items, q
+WHERE playtime_forever > 0
+  AND (ln(1 + playtime_forever) < q1 - 1.5 * (q3 - q1) OR ln(1 + playtime_forever) > q3 + 1.5 * (q3 - q1))
+"""
+
+
+def _density_sql(values: str) -> str:
+    return f"""{values},
+st AS (SELECT COUNT(*) AS n, stddev_samp(x) * pow(COUNT(*), -0.2) AS h, MIN(x) AS lo, MAX(x) AS hi
+       FROM xs HAVING COUNT(*) >= 2 AND stddev_samp(x) > 0),
+grid AS (SELECT CAST(k AS INT) AS point, lo + k * (hi - lo) / 199 AS gx FROM range(200) r(k), st)
+SELECT grid.point, grid.gx AS x,
+       SUM(exp(-0.5 * ((grid.gx - xs.x) / st.h) * ((grid.gx - xs.x) / st.h))) / sqrt(2 * pi()) / (st.n * st.h) AS density
+FROM grid, xs, st GROUP BY grid.point, grid.gx, st.n, st.h
+"""
+
+
+PRICE_DENSITY_SQL = _density_sql(_PRICE_X)
+PLAYTIME_DENSITY_SQL = _density_sql(_PLAYTIME_X)

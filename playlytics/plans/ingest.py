@@ -20,6 +20,12 @@ def decoded_lines(inp: Inputs) -> DataFrame:
     return literal.decode_lines(literal.distinct_lines(inp.raw.literal_lines))
 
 
+def decoded_lines_stored(inp: Inputs) -> DataFrame:
+    """The decoded lines, checkpointed so decoding runs once for several outputs."""
+    ensure_checkpoint_dir(inp.spark)
+    return decoded_lines(inp).checkpoint()
+
+
 def _write_ingest(spark: SparkSession, data_dir: str, name: str, records: DataFrame,
                   decoded: DataFrame) -> DataFrame:
     path = table_path(spark, data_dir, name)
@@ -30,13 +36,13 @@ def _write_ingest(spark: SparkSession, data_dir: str, name: str, records: DataFr
 
 def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode dumped review lines into typed records; bad lines go to quarantine."""
-    decoded = decoded_lines(Inputs(spark, data_dir)).checkpoint()
+    decoded = decoded_lines_stored(Inputs(spark, data_dir))
     return _write_ingest(spark, data_dir, "review_lines", literal.review_records(decoded), decoded)
 
 
 def ingest_library_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode dumped library lines into typed records; bad lines go to quarantine."""
-    decoded = decoded_lines(Inputs(spark, data_dir)).checkpoint()
+    decoded = decoded_lines_stored(Inputs(spark, data_dir))
     return _write_ingest(spark, data_dir, "library_lines", literal.library_records(decoded), decoded)
 
 

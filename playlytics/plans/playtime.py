@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlytics.operators import cleaning
 from playlytics.operators import genres as G
 from playlytics.operators.ranking import argmax_by_group, top_k
 from playlytics.plans.inputs import Inputs
@@ -179,3 +180,85 @@ def most_owned_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_library_items(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return orphan_library_items_table(inp.items, inp.games)
+
+
+# DuckDB SQL stating what the jobs above return with their default parameters.
+
+def _genre_match_sql(pattern: str) -> str:
+    return f"COALESCE(len(list_filter(g.genres, lambda x: regexp_matches(x, '(?i){pattern}'))) > 0, false)"
+
+
+_BASE = f"WITH items AS ({cleaning.CLEAN_ITEMS_SQL}), games AS ({cleaning.CLEAN_GAMES_SQL})"
+
+PEAK_YEAR_FOR_GENRE_SQL = f"""{_BASE}
+SELECT CAST(year(g.release_date) AS INT) AS release_year, CAST(SUM(i.playtime_forever) AS BIGINT) AS playtime
+FROM items i JOIN games g ON i.item_id = g.id
+WHERE g.release_date IS NOT NULL AND {_genre_match_sql('Adventure')}
+GROUP BY 1 ORDER BY playtime DESC, release_year LIMIT 1
+"""
+
+_GENRE_PAIRS = f"""{_BASE},
+pairs AS (SELECT i.user_id, i.item_id, CAST(year(g.release_date) AS INT) AS release_year, i.playtime_forever AS pt
+          FROM items i JOIN games g ON i.item_id = g.id
+          WHERE g.release_date IS NOT NULL AND {_genre_match_sql('Sports')})"""
+
+TOP_PLAYER_FOR_GENRE_SQL = f"""{_GENRE_PAIRS},
+winner AS (SELECT user_id FROM pairs GROUP BY user_id ORDER BY SUM(pt) DESC, user_id LIMIT 1)
+SELECT p.user_id, p.release_year, CAST(SUM(p.pt) AS BIGINT) AS playtime
+FROM pairs p JOIN winner USING (user_id) GROUP BY 1, 2 HAVING SUM(p.pt) > 0
+"""
+
+TOP_PLAYER_FOR_GENRE_EARLIEST_YEAR_SQL = f"""{_GENRE_PAIRS},
+winner AS (SELECT user_id FROM pairs WHERE release_year = (SELECT MIN(release_year) FROM pairs)
+           GROUP BY user_id ORDER BY SUM(pt) DESC, user_id LIMIT 1)
+SELECT p.user_id, p.release_year, CAST(SUM(p.pt) AS BIGINT) AS playtime
+FROM pairs p JOIN winner USING (user_id) GROUP BY 1, 2 HAVING SUM(p.pt) > 0
+"""
+
+_ALL_GENRE_PAIRS = f"""{_BASE},
+gg AS (SELECT g.id, g.release_date, UNNEST(list_distinct(g.genres)) AS genre FROM games g),
+pairs AS (SELECT gg.genre, i.user_id, i.item_id, CAST(year(gg.release_date) AS INT) AS release_year,
+                 i.playtime_forever AS pt
+          FROM items i JOIN gg ON i.item_id = gg.id)"""
+
+PEAK_YEAR_ALL_GENRES_SQL = f"""{_ALL_GENRE_PAIRS},
+by_year AS (SELECT genre, release_year, SUM(pt) AS s FROM pairs WHERE release_year IS NOT NULL GROUP BY 1, 2)
+SELECT genre, release_year, CAST(s AS BIGINT) AS playtime FROM by_year
+QUALIFY row_number() OVER (PARTITION BY genre ORDER BY s DESC, release_year) = 1
+"""
+
+TOP_PLAYER_ALL_GENRES_SQL = f"""{_ALL_GENRE_PAIRS},
+dated AS (SELECT * FROM pairs WHERE release_year IS NOT NULL),
+winners AS (SELECT genre, user_id FROM dated GROUP BY 1, 2
+            QUALIFY row_number() OVER (PARTITION BY genre ORDER BY SUM(pt) DESC, user_id) = 1)
+SELECT d.genre, d.user_id, d.release_year, CAST(SUM(d.pt) AS BIGINT) AS playtime
+FROM dated d JOIN winners USING (genre, user_id) GROUP BY 1, 2, 3 HAVING SUM(d.pt) > 0
+"""
+
+GENRE_YEAR_PLAYTIME_SQL = f"""{_ALL_GENRE_PAIRS}
+SELECT genre, release_year, CAST(SUM(pt) AS BIGINT) AS playtime,
+       COUNT(DISTINCT user_id) AS n_players, COUNT(DISTINCT item_id) AS n_games
+FROM pairs WHERE release_year IS NOT NULL GROUP BY 1, 2
+"""
+
+USER_GENRE_PLAYTIME_SQL = f"""{_ALL_GENRE_PAIRS}
+SELECT user_id, genre, CAST(SUM(pt) AS BIGINT) AS playtime, COUNT(DISTINCT item_id) AS n_games
+FROM pairs GROUP BY 1, 2
+"""
+
+MOST_PLAYED_GAMES_SQL = f"""{_BASE}
+SELECT CAST(row_number() OVER (ORDER BY SUM(playtime_forever) DESC, item_id) AS INT) AS rank, item_id,
+       CAST(SUM(playtime_forever) AS BIGINT) AS playtime, COUNT(DISTINCT user_id) AS n_players,
+       MIN(item_name) AS item_name
+FROM items GROUP BY item_id ORDER BY rank LIMIT 20
+"""
+
+MOST_OWNED_ITEMS_SQL = f"""{_BASE}
+SELECT CAST(row_number() OVER (ORDER BY COUNT(*) DESC, item_name) AS INT) AS rank, item_name, COUNT(*) AS n_rows
+FROM items GROUP BY item_name ORDER BY rank LIMIT 20
+"""
+
+ORPHAN_LIBRARY_ITEMS_SQL = f"""{_BASE}
+SELECT item_id, COUNT(DISTINCT user_id) AS n_players, CAST(SUM(playtime_forever) AS BIGINT) AS playtime
+FROM items WHERE item_id NOT IN (SELECT id FROM games) GROUP BY item_id
+"""

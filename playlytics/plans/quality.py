@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.functions.dates import POSTED_BAD, posted_date, posted_status
+from playlytics.operators import cleaning
 from playlytics.operators.cleaning import flatten_reviews
 from playlytics.plans.inputs import Inputs
 from playlytics.sources.raw import RAW_SCHEMAS
@@ -104,3 +105,40 @@ def items_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posted_date_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return posted_date_failures_table(Inputs(spark, data_dir).raw.user_reviews)
+
+
+# DuckDB SQL stating what the jobs above return with their default parameters.
+
+NULL_COUNTS_SQL = """
+SELECT column_name, CAST(n_null AS BIGINT) AS n_null FROM (
+  SELECT COUNT(*) FILTER (WHERE id IS NULL) AS id, COUNT(*) FILTER (WHERE title IS NULL) AS title,
+         COUNT(*) FILTER (WHERE app_name IS NULL) AS app_name, COUNT(*) FILTER (WHERE genres IS NULL) AS genres,
+         COUNT(*) FILTER (WHERE tags IS NULL) AS tags, COUNT(*) FILTER (WHERE specs IS NULL) AS specs,
+         COUNT(*) FILTER (WHERE release_date IS NULL) AS release_date,
+         COUNT(*) FILTER (WHERE price IS NULL) AS price, COUNT(*) FILTER (WHERE publisher IS NULL) AS publisher,
+         COUNT(*) FILTER (WHERE developer IS NULL) AS developer,
+         COUNT(*) FILTER (WHERE reviews_url IS NULL) AS reviews_url,
+         COUNT(*) FILTER (WHERE early_access IS NULL) AS early_access
+  FROM game_catalog) UNPIVOT (n_null FOR column_name IN (*))
+"""
+
+ITEMS_COUNT_MISMATCH_SQL = """
+SELECT user_id, steam_id, items_count, CAST(COALESCE(len(items), 0) AS BIGINT) AS n_entries
+FROM (SELECT DISTINCT * FROM user_libraries)
+WHERE items_count IS NULL OR items_count <> COALESCE(len(items), 0)
+"""
+
+DUPLICATE_USER_RECORDS_SQL = """
+SELECT 'user_libraries' AS table_name, user_id, COUNT(*) AS n_rows,
+       COUNT(DISTINCT (user_id, items_count, steam_id, user_url, items)) AS n_distinct_rows
+FROM user_libraries GROUP BY user_id HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'user_reviews' AS table_name, user_id, COUNT(*) AS n_rows,
+       COUNT(DISTINCT (user_id, user_url, reviews)) AS n_distinct_rows
+FROM user_reviews GROUP BY user_id HAVING COUNT(*) >= 2
+"""
+
+POSTED_DATE_FAILURES_SQL = f"""
+SELECT posted, COUNT(*) AS n_reviews, bool_and(no_year_date IS NULL) AS dropped
+FROM ({cleaning.REVIEW_DATES_SQL}) WHERE posted_date IS NULL GROUP BY posted
+"""

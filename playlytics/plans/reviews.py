@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlytics.functions.dates import year_range
 from playlytics.functions.text import SENTIMENT_LABELS, sentiment_label
+from playlytics.operators import cleaning
 from playlytics.operators.cleaning import clean_reviews
 from playlytics.operators.ranking import top_k, top_k_per_group
 from playlytics.plans.inputs import Inputs
@@ -229,3 +230,105 @@ def review_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     scored = clean_reviews(inp.raw.user_reviews, inp.raw.sentiment_lexicon, polarity=True)[0]
     return scored.select("user_id", "item_id", "posted", "review", "polarity", "sentiment_analysis")
+
+
+# DuckDB SQL stating what the jobs above return with their default parameters.
+
+_FACTS = f"WITH facts AS ({cleaning.REVIEW_FACTS_SQL})"
+_REVIEWS = f"WITH reviews AS ({cleaning.CLEAN_REVIEWS_SQL})"
+_LABEL = "CASE sentiment_analysis WHEN 0 THEN 'Negative' WHEN 1 THEN 'Neutral' WHEN 2 THEN 'Positive' END"
+
+
+def _top_titles_sql(condition: str, year: int) -> str:
+    return f"""{_FACTS}
+SELECT CAST(row_number() OVER (ORDER BY COUNT(*) DESC, title) AS INT) AS rank, title, COUNT(*) AS n_reviews
+FROM facts WHERE year(posted) = {year} AND {condition} AND title IS NOT NULL
+GROUP BY title ORDER BY rank LIMIT 3
+"""
+
+
+def _top_titles_all_years_sql(condition: str) -> str:
+    return f"""{_FACTS}
+SELECT posted_year, CAST(row_number() OVER (PARTITION BY posted_year ORDER BY COUNT(*) DESC, title) AS INT) AS rank,
+       title, COUNT(*) AS n_reviews
+FROM facts WHERE posted_year IS NOT NULL AND {condition} AND title IS NOT NULL
+GROUP BY posted_year, title QUALIFY rank <= 3
+"""
+
+
+_RECOMMENDED = "recommend = true AND sentiment_analysis >= 1"
+_NOT_RECOMMENDED = "recommend = false AND sentiment_analysis = 0"
+
+MOST_RECOMMENDED_SQL = _top_titles_sql(_RECOMMENDED, 2012)
+LEAST_RECOMMENDED_SQL = _top_titles_sql(_NOT_RECOMMENDED, 2011)
+MOST_RECOMMENDED_ALL_YEARS_SQL = _top_titles_all_years_sql(_RECOMMENDED)
+LEAST_RECOMMENDED_ALL_YEARS_SQL = _top_titles_all_years_sql(_NOT_RECOMMENDED)
+
+SENTIMENT_BY_YEAR_SQL = f"""{_FACTS}
+SELECT {_LABEL} AS sentiment, COUNT(*) AS n_reviews FROM facts
+WHERE year(release_date) = 2013 AND recommend IS NOT NULL AND sentiment_analysis IN (0, 1, 2) GROUP BY 1
+"""
+
+SENTIMENT_BY_POSTED_YEAR_SQL = f"""{_FACTS}
+SELECT {_LABEL} AS sentiment, COUNT(*) AS n_reviews FROM facts
+WHERE year(posted) = 2013 AND recommend IS NOT NULL AND sentiment_analysis IN (0, 1, 2) GROUP BY 1
+"""
+
+SENTIMENT_BY_RELEASE_YEAR_ALL_SQL = f"""{_FACTS}
+SELECT CAST(year(release_date) AS INT) AS release_year, {_LABEL} AS sentiment, COUNT(*) AS n_reviews FROM facts
+WHERE release_date IS NOT NULL AND recommend IS NOT NULL AND sentiment_analysis IN (0, 1, 2) GROUP BY 1, 2
+"""
+
+HAS_NEGATIVE_REVIEWS_SQL = f"""{_REVIEWS}
+SELECT COALESCE(bool_or(year(posted) = 2011 AND recommend = false AND sentiment_analysis = 0), false) AS found
+FROM reviews
+"""
+
+GAME_REVIEW_SUMMARY_SQL = f"""{_REVIEWS}
+SELECT item_id, COUNT(*) AS n_reviews, COUNT(*) FILTER (WHERE recommend) AS n_recommended,
+       COUNT(*) FILTER (WHERE sentiment_analysis = 0) AS n_negative,
+       COUNT(*) FILTER (WHERE sentiment_analysis = 1) AS n_neutral,
+       COUNT(*) FILTER (WHERE sentiment_analysis = 2) AS n_positive,
+       MIN(posted) AS first_posted, MAX(posted) AS last_posted
+FROM reviews GROUP BY item_id
+"""
+
+REVIEW_VOLUME_BY_MONTH_SQL = f"""{_REVIEWS}
+SELECT CAST(date_trunc('month', posted) AS DATE) AS month, COUNT(*) AS n_reviews,
+       COUNT(*) FILTER (WHERE recommend) AS n_recommended, COUNT(*) FILTER (WHERE sentiment_analysis = 0) AS n_negative
+FROM reviews WHERE posted IS NOT NULL GROUP BY 1
+"""
+
+LATEST_REVIEWS_SQL = f"""{_REVIEWS}
+SELECT CAST(row_number() OVER (ORDER BY posted DESC, user_id, item_id, review NULLS FIRST) AS INT) AS rank,
+       user_id, item_id, posted, recommend, review, sentiment_analysis
+FROM reviews WHERE posted IS NOT NULL ORDER BY rank LIMIT 20
+"""
+
+RECOMMEND_SHARE_SQL = f"""{_REVIEWS}
+SELECT recommend, CASE WHEN recommend THEN 'Recommended' ELSE 'Not recommended' END AS label,
+       COUNT(*) AS n_reviews, COUNT(*) / SUM(COUNT(*)) OVER () AS share,
+       round(100 * COUNT(*) / SUM(COUNT(*)) OVER (), 1) AS percent
+FROM reviews WHERE recommend IS NOT NULL GROUP BY recommend
+"""
+
+SENTIMENT_HISTOGRAM_SQL = f"""{_REVIEWS}
+SELECT c.code AS sentiment_analysis, c.label, COUNT(r.sentiment_analysis) AS n_reviews
+FROM (VALUES (0, 'Negative'), (1, 'Neutral'), (2, 'Positive')) c(code, label)
+LEFT JOIN reviews r ON r.sentiment_analysis = c.code GROUP BY 1, 2
+"""
+
+SENTIMENT_LABEL_COUNTS_SQL = f"""{_REVIEWS}
+SELECT c.code AS sentiment_analysis, COUNT(r.sentiment_analysis) AS n_reviews
+FROM (VALUES (0), (1), (2)) c(code) LEFT JOIN reviews r ON r.sentiment_analysis = c.code GROUP BY 1
+"""
+
+ORPHAN_REVIEWS_SQL = f"""{_REVIEWS}
+SELECT item_id, COUNT(*) AS n_reviews, COUNT(*) FILTER (WHERE recommend = false) AS n_not_recommended
+FROM reviews WHERE item_id NOT IN (SELECT id FROM ({cleaning.CLEAN_GAMES_SQL})) GROUP BY item_id
+"""
+
+REVIEW_SENTIMENT_SCORES_SQL = f"""
+SELECT user_id, item_id, posted, review, polarity, CAST(sentiment_analysis AS INT) AS sentiment_analysis
+FROM ({cleaning.REVIEW_SCORES_SQL})
+"""

@@ -9,7 +9,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlytics.operators import tfidf
+from playlytics.operators import cleaning, tfidf
 from playlytics.operators.ranking import top_k
 from playlytics.plans.catalog import canonical_games
 from playlytics.plans.inputs import Inputs
@@ -141,3 +141,58 @@ def similar_items_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_items_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_neighbours(Model(Inputs(spark, data_dir).games))
+
+
+# DuckDB SQL stating what the jobs above return with their default parameters.
+
+_DOCS = f"""WITH games AS ({cleaning.CLEAN_GAMES_SQL}),
+canon AS (SELECT * FROM games
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY title NULLS LAST,
+            concat(COALESCE(array_to_string(tags, ' '), ''), ' ', COALESCE(array_to_string(genres, ' '), ''))) = 1),
+docs AS (SELECT id, title, concat(COALESCE(array_to_string(tags, ' '), ''), ' ',
+                                  COALESCE(array_to_string(genres, ' '), '')) AS text FROM canon),
+tf AS (SELECT id, term, COUNT(*) AS tf
+       FROM (SELECT id, UNNEST(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM docs)
+       GROUP BY id, term),
+idf AS (SELECT term, COUNT(*) AS df, ln((1 + (SELECT COUNT(*) FROM docs)) / (1 + COUNT(*))) + 1 AS idf
+        FROM tf GROUP BY term),
+raw AS (SELECT tf.id, tf.term, tf.tf * idf.idf AS raw FROM tf JOIN idf USING (term)),
+vec AS (SELECT id, term, raw / sqrt(SUM(raw * raw) OVER (PARTITION BY id)) AS weight FROM raw)"""
+
+TERM_IDF_SQL = f"""{_DOCS}
+SELECT term, df, idf FROM idf
+"""
+
+TFIDF_ITEM_VECTORS_SQL = f"""{_DOCS}
+SELECT id, term, weight FROM vec
+"""
+
+
+def _scores_sql(query_vec: str) -> str:
+    return f"""{_DOCS},
+q AS ({query_vec}),
+dots AS (SELECT vec.id, SUM(vec.weight * q.weight) AS dot FROM vec JOIN q USING (term) GROUP BY vec.id),
+scores AS (SELECT docs.id, docs.title, round(COALESCE(dots.dot, 0), 6) AS score FROM docs LEFT JOIN dots USING (id))"""
+
+
+SIMILAR_ITEMS_SQL = f"""{_scores_sql("SELECT term, weight FROM vec WHERE id = 777770")}
+SELECT CAST(row_number() OVER (ORDER BY score DESC, id) AS INT) AS rank, id, title, score
+FROM scores WHERE id <> 777770 AND EXISTS (SELECT 1 FROM docs WHERE id = 777770)
+ORDER BY rank LIMIT 5
+"""
+
+SIMILAR_ITEMS_POSITIONAL_SQL = f"""{_scores_sql("SELECT term, weight FROM vec WHERE id = 777770")}
+SELECT CAST(row_number() OVER (ORDER BY score DESC, id) - 1 AS INT) AS rank, id, title, score
+FROM scores WHERE EXISTS (SELECT 1 FROM docs WHERE id = 777770)
+ORDER BY score DESC, id LIMIT 5 OFFSET 1
+"""
+
+_TEXT_QUERY = """SELECT term, raw / sqrt(SUM(raw * raw) OVER ()) AS weight FROM (
+  SELECT t.term, COUNT(*) * idf.idf AS raw
+  FROM (SELECT UNNEST(regexp_extract_all(lower('space survival co-op'), '[\\p{L}\\p{N}_]{2,}')) AS term) t
+  JOIN idf USING (term) GROUP BY t.term, idf.idf)"""
+
+SIMILAR_ITEMS_FOR_TEXT_SQL = f"""{_scores_sql(_TEXT_QUERY)}
+SELECT CAST(row_number() OVER (ORDER BY score DESC, id) AS INT) AS rank, id, title, score
+FROM scores ORDER BY rank LIMIT 5
+"""

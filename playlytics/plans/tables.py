@@ -152,3 +152,29 @@ def export_games_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     list_type = T.ArrayType(T.StringType())
     return back.select(*[F.from_json(F.col(c), list_type).alias(c) if c in lists else F.col(c)
                          for c in games.columns])
+
+
+# DuckDB SQL stating what the stored tables hold.
+
+CLEAN_GAMES_SQL = cleaning.CLEAN_GAMES_SQL
+CLEAN_ITEMS_SQL = cleaning.CLEAN_ITEMS_SQL
+CLEAN_ITEMS_NUMERIC_IDS_SQL = cleaning.CLEAN_ITEMS_NUMERIC_IDS_SQL
+CLEAN_REVIEWS_SQL = cleaning.CLEAN_REVIEWS_SQL
+BUILD_REVIEW_FACTS_SQL = cleaning.REVIEW_FACTS_SQL
+# CSV keeps every value except that an empty string may come back as null.
+EXPORT_REVIEWS_CSV_SQL = f"""
+SELECT NULLIF(user_id, '') AS user_id, NULLIF(user_url, '') AS user_url, item_id, posted, recommend,
+       NULLIF(review, '') AS review, sentiment_analysis
+FROM ({cleaning.CLEAN_REVIEWS_SQL})
+"""
+EXPORT_GAMES_CSV_SQL = f"""
+SELECT id, NULLIF(title, '') AS title, genres, tags, release_date, NULLIF(price, '') AS price,
+       NULLIF(developer, '') AS developer
+FROM ({cleaning.CLEAN_GAMES_SQL})
+"""
+PREPARE_TABLES_SQL = f"""
+SELECT 'games' AS table_name, (SELECT COUNT(*) FROM ({cleaning.CLEAN_GAMES_SQL})) AS rows
+UNION ALL SELECT 'items', (SELECT COUNT(*) FROM ({cleaning.CLEAN_ITEMS_SQL}))
+UNION ALL SELECT 'reviews', (SELECT COUNT(*) FROM ({cleaning.CLEAN_REVIEWS_SQL}))
+UNION ALL SELECT 'review_facts', (SELECT COUNT(*) FROM ({cleaning.REVIEW_FACTS_SQL}))
+"""
