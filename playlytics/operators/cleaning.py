@@ -100,15 +100,13 @@ def flatten_reviews(reviews: DataFrame, keep: list[str] | None = None) -> DataFr
     return reviews.select("user_id", "user_url", F.inline("reviews"), *keep)
 
 
-def clean_reviews(reviews: DataFrame, lexicon: DataFrame, polarity: bool = False,
-                  keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Typed review table with a sentiment code per review.
+def typed_reviews(reviews: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed review rows before sentiment scoring, and the rows set aside.
 
     Drops elements with fewer than two non-null values (element fields plus
     user_id and user_url). Ids are digits with surrounding spaces ignored;
     others go to quarantine. Posted dates with a year are parsed; dates
     without a year stay as null; unreadable or impossible dates drop the row.
-    With ``polarity=True`` the mean lexicon polarity is kept as ``polarity``.
     """
     keep = keep or []
     flat = flatten_reviews(reviews, keep)
@@ -129,24 +127,42 @@ def clean_reviews(reviews: DataFrame, lexicon: DataFrame, polarity: bool = False
             *keep,
         )
     )
+    quarantine = flat.where(~ok).withColumn("reason", F.lit("item_id is not a number"))
+    return typed, quarantine
+
+
+def clean_reviews(reviews: DataFrame, lexicon: DataFrame, polarity: bool = False,
+                  keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed review table with a sentiment code per review (see ``typed_reviews``).
+
+    With ``polarity=True`` the mean lexicon polarity is kept as ``polarity``.
+    """
+    keep = keep or []
+    typed, quarantine = typed_reviews(reviews, keep)
     extra = ["polarity"] if polarity else []
     cleaned = with_sentiment(typed, lexicon, polarity_col="polarity" if polarity else None)
-    cleaned = cleaned.select(*keep, *REVIEWS_COLUMNS, *extra)
-    quarantine = flat.where(~ok).withColumn("reason", F.lit("item_id is not a number"))
-    return cleaned, quarantine
+    return cleaned.select(*keep, *REVIEWS_COLUMNS, *extra), quarantine
 
 
-def review_facts(reviews: DataFrame, games: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def review_facts(reviews: DataFrame, games: DataFrame, keep: list[str] | None = None,
+                 lexicon: DataFrame | None = None) -> DataFrame:
     """Review × catalog rows: every matching pair of review and game row.
 
     A repeated catalog id repeats its reviews; reviews of unknown games
     vanish. The join side is chosen by adaptive execution from measured sizes.
+    Given a ``lexicon``, ``reviews`` are unscored typed rows and sentiment is
+    scored after the join, so filters on either side (a release year, a
+    posted year) cut the rows before the costly text scoring.
     """
     keep = keep or []
     g = games.select(F.col("id").alias("_gid"), "title", "release_date")
+    scored_cols = ["review"] if lexicon is not None else ["sentiment_analysis"]
+    joined = reviews.select("item_id", "posted", "recommend", *scored_cols, *keep).join(
+        g, F.col("item_id") == F.col("_gid"), "inner")
+    if lexicon is not None:
+        joined = with_sentiment(joined, lexicon)
     return (
-        reviews.select("item_id", "posted", "sentiment_analysis", "recommend", *keep)
-        .join(g, F.col("item_id") == F.col("_gid"), "inner")
+        joined
         .select(
             "posted",
             "title",

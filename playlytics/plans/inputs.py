@@ -36,4 +36,5 @@ class Inputs:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return cleaning.review_facts(self.reviews, self.games)
+        typed = cleaning.typed_reviews(self.raw.user_reviews)[0]
+        return cleaning.review_facts(typed, self.games, lexicon=self.raw.sentiment_lexicon)
