@@ -37,8 +37,15 @@ def null_counts_table(df: DataFrame) -> DataFrame:
 
 
 def _repeated_users(df: DataFrame, table_name: str) -> DataFrame:
+    """Players in two or more rows; whole rows are compared only for those players.
+
+    Counting rows per player shuffles one small row per player and task; the
+    wide rows (with their lists) are shuffled only for the repeated players.
+    """
+    repeated = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("user_id")
     row = F.struct(*[F.col(c) for c in df.columns])
-    per_row = df.groupBy("user_id", row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    candidates = df.join(repeated, "user_id", "left_semi")
+    per_row = candidates.groupBy("user_id", row.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     per_user = per_row.groupBy("user_id").agg(
         F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
     return per_user.where(F.col("n_rows") >= 2).select(
