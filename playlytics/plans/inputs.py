@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators import cleaning
-from playlytics.sources.raw import RawTables
+from playlytics.sources.raw import RawTables, spread
 
 
 class Inputs:
@@ -30,11 +30,16 @@ class Inputs:
     def items(self) -> DataFrame:
         return cleaning.clean_items(self.raw.user_libraries)[0]
 
+    @cached_property
+    def raw_reviews(self) -> DataFrame:
+        """Raw review rows, spread over all cores: each carries text to score."""
+        return spread(self.raw.user_reviews)
+
     @cached_property
     def reviews(self) -> DataFrame:
-        return cleaning.clean_reviews(self.raw.user_reviews, self.raw.sentiment_lexicon)[0]
+        return cleaning.clean_reviews(self.raw_reviews, self.raw.sentiment_lexicon)[0]
 
     @cached_property
     def facts(self) -> DataFrame:
-        typed = cleaning.typed_reviews(self.raw.user_reviews)[0]
+        typed = cleaning.typed_reviews(self.raw_reviews)[0]
         return cleaning.review_facts(typed, self.games, lexicon=self.raw.sentiment_lexicon)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions.dates import year_range
@@ -14,53 +14,62 @@ from playlytics.plans.inputs import Inputs
 
 
 
-def recommended() -> Column:
-    """Recommending and not negative."""
-    return (F.col("recommend") == F.lit(True)) & (F.col("sentiment_analysis") >= 1)
+# Each yearly title question is a recommend flag plus a sentiment condition.
+# The flag is a plain column and filters rows early; the sentiment condition is
+# counted inside the aggregate instead of filtered, because a filter on the
+# scored column would be pushed below the catalog join and score every review
+# there a second time.
+RECOMMENDED = (True, lambda code: code >= 1)
+NOT_RECOMMENDED = (False, lambda code: code == 0)
 
 
-def not_recommended() -> Column:
-    """Not recommending and negative."""
-    return (F.col("recommend") == F.lit(False)) & (F.col("sentiment_analysis") == 0)
-
-
-def _titles_top3(facts: DataFrame, condition: Column, year: int) -> DataFrame:
-    rows = facts.where(year_range(F.col("posted"), year)).where(condition).where(F.col("title").isNotNull())
-    counts = rows.groupBy("title").agg(F.count(F.lit(1)).alias("n_reviews"))
+def _titles_top3(facts: DataFrame, rule, year: int) -> DataFrame:
+    flag, sentiment_ok = rule
+    rows = facts.where(year_range(F.col("posted"), year)).where(F.col("recommend") == F.lit(flag)).where(
+        F.col("title").isNotNull())
+    counts = rows.groupBy("title").agg(F.count_if(sentiment_ok(F.col("sentiment_analysis"))).alias("n_reviews"))
+    counts = counts.where(F.col("n_reviews") > 0)
     return top_k(counts, 3, [F.desc("n_reviews"), F.asc("title")]).select("rank", "title", "n_reviews")
 
 
-def _titles_top3_all_years(facts: DataFrame, condition: Column) -> DataFrame:
-    rows = facts.where(F.col("posted_year").isNotNull()).where(condition).where(F.col("title").isNotNull())
-    counts = rows.groupBy("posted_year", "title").agg(F.count(F.lit(1)).alias("n_reviews"))
+def _titles_top3_all_years(facts: DataFrame, rule) -> DataFrame:
+    flag, sentiment_ok = rule
+    rows = facts.where(F.col("posted_year").isNotNull()).where(F.col("recommend") == F.lit(flag)).where(
+        F.col("title").isNotNull())
+    counts = rows.groupBy("posted_year", "title").agg(
+        F.count_if(sentiment_ok(F.col("sentiment_analysis"))).alias("n_reviews"))
+    counts = counts.where(F.col("n_reviews") > 0)
     ranked = top_k_per_group(counts, ["posted_year"], 3, [F.desc("n_reviews"), F.asc("title")])
     return ranked.select(F.col("posted_year").cast("int"), "rank", "title", "n_reviews")
 
 
 def most_recommended_table(facts: DataFrame, year: int = 2012) -> DataFrame:
     """Top 3 titles by recommending, non-negative reviews posted in ``year``."""
-    return _titles_top3(facts, recommended(), year)
+    return _titles_top3(facts, RECOMMENDED, year)
 
 
 def least_recommended_table(facts: DataFrame, year: int = 2011) -> DataFrame:
     """Top 3 titles by not-recommending, negative reviews posted in ``year``."""
-    return _titles_top3(facts, not_recommended(), year)
+    return _titles_top3(facts, NOT_RECOMMENDED, year)
 
 
 def most_recommended_all_years_table(facts: DataFrame) -> DataFrame:
-    return _titles_top3_all_years(facts, recommended())
+    return _titles_top3_all_years(facts, RECOMMENDED)
 
 
 def least_recommended_all_years_table(facts: DataFrame) -> DataFrame:
-    return _titles_top3_all_years(facts, not_recommended())
+    return _titles_top3_all_years(facts, NOT_RECOMMENDED)
 
 
 def _labelled(facts: DataFrame) -> DataFrame:
-    return (
-        facts.where(F.col("recommend").isNotNull())
-        .where(F.col("sentiment_analysis").isin(*SENTIMENT_LABELS))
-        .withColumn("sentiment", sentiment_label(F.col("sentiment_analysis")))
-    )
+    """Rows with a recommend flag and their sentiment label.
+
+    Scoring always yields code 0, 1 or 2, so every row has a label and no
+    filter on the scored column is needed (one would be pushed below the join
+    and score every review twice).
+    """
+    return facts.where(F.col("recommend").isNotNull()).withColumn(
+        "sentiment", sentiment_label(F.col("sentiment_analysis")))
 
 
 def sentiment_by_year_table(facts: DataFrame, year: int = 2013, year_of: str = "release") -> DataFrame:
@@ -85,7 +94,9 @@ def sentiment_by_release_year_all_table(facts: DataFrame) -> DataFrame:
 
 def has_negative_reviews_table(reviews: DataFrame, year: int = 2011) -> DataFrame:
     """One row: whether any review posted in ``year`` is not recommending and negative."""
-    cond = year_range(F.col("posted"), year) & not_recommended()
+    flag, sentiment_ok = NOT_RECOMMENDED
+    cond = year_range(F.col("posted"), year) & (F.col("recommend") == F.lit(flag)) & sentiment_ok(
+        F.col("sentiment_analysis"))
     return reviews.agg(F.coalesce(F.max(cond), F.lit(False)).alias("found"))
 
 
@@ -228,7 +239,7 @@ def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean review with its mean lexicon polarity and three-way code."""
     inp = Inputs(spark, data_dir)
-    scored = clean_reviews(inp.raw.user_reviews, inp.raw.sentiment_lexicon, polarity=True)[0]
+    scored = clean_reviews(inp.raw_reviews, inp.raw.sentiment_lexicon, polarity=True)[0]
     return scored.select("user_id", "item_id", "posted", "review", "polarity", "sentiment_analysis")
 
 

@@ -58,8 +58,8 @@ def clean_items_numeric_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled review table (bad item ids quarantined) and return it."""
-    raw = Inputs(spark, data_dir).raw
-    reviews, bad = cleaning.clean_reviews(raw.user_reviews, raw.sentiment_lexicon)
+    inp = Inputs(spark, data_dir)
+    reviews, bad = cleaning.clean_reviews(inp.raw_reviews, inp.raw.sentiment_lexicon)
     return _store(spark, data_dir, "reviews", reviews, bad)
 
 
@@ -94,7 +94,7 @@ def prepare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     games, games_bad = cleaning.clean_games(inp.raw.game_catalog)
     items, items_bad = cleaning.clean_items(inp.raw.user_libraries)
-    reviews, reviews_bad = cleaning.clean_reviews(inp.raw.user_reviews, inp.raw.sentiment_lexicon)
+    reviews, reviews_bad = cleaning.clean_reviews(inp.raw_reviews, inp.raw.sentiment_lexicon)
     counts = []
     for name, clean, bad in (("games", games, games_bad), ("items", items, items_bad),
                              ("reviews", reviews, reviews_bad)):
