@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from playlytics.operators import cleaning
 from playlytics.plans.inputs import Inputs
 from playlytics.session import table_path
+from playlytics.sources import files
 
 REVIEW_FACTS_COLUMNS = ["posted", "title", "sentiment_analysis", "recommend", "release_date", "posted_year"]
 # Lineage kept in the stored review facts: the dump line a row came from (null for batch rows).
@@ -111,44 +112,23 @@ def prepare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-# CSV exports. Text keeps every character: quoting is on for all fields,
-# embedded quotes are doubled and records may span lines.
-CSV_OPTIONS = {
-    "header": "true",
-    "quoteAll": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-    "dateFormat": "yyyy-MM-dd",
-}
-
-
-def export_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-
-
 def export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the review table as CSV with a header and return it read back."""
     reviews = Inputs(spark, data_dir).reviews
     path = table_path(spark, data_dir, "export/reviews_csv")
-    export_csv(reviews, path)
-    return read_csv(spark, path, reviews.schema)
+    files.write_csv(reviews, path)
+    return files.read_csv(spark, path, reviews.schema)
 
 
 def export_games_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the game table as CSV, list columns as JSON text, and return it read back."""
     games = Inputs(spark, data_dir).games
     lists = ["genres", "tags"]
-    flat = games.select(*[F.to_json(F.col(c)).alias(c) if c in lists else F.col(c) for c in games.columns])
     path = table_path(spark, data_dir, "export/games_csv")
-    export_csv(flat, path)
-    back = read_csv(spark, path, flat.schema)
+    files.write_csv(games, path)
+    text_schema = T.StructType([T.StructField(c, T.StringType() if c in lists else games.schema[c].dataType)
+                                for c in games.columns])
+    back = files.read_csv(spark, path, text_schema)
     list_type = T.ArrayType(T.StringType())
     return back.select(*[F.from_json(F.col(c), list_type).alias(c) if c in lists else F.col(c)
                          for c in games.columns])
