@@ -28,7 +28,7 @@ class Inputs:
 
     @cached_property
     def items(self) -> DataFrame:
-        return cleaning.clean_items(self.raw.user_libraries)[0]
+        return cleaning.clean_items(spread(self.raw.user_libraries))[0]
 
     @cached_property
     def raw_reviews(self) -> DataFrame:
