@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playlytics.operators import cleaning
 from playlytics.plans.inputs import Inputs
 from playlytics.plans.tables import (
-    FACTS_LINEAGE, REVIEW_FACTS_COLUMNS, build_review_facts, read_review_facts, review_facts_with_lineage,
-    write_table,
+    FACTS_LINEAGE, REVIEW_FACTS_COLUMNS, build_review_facts, read_facts_table, read_review_facts,
+    review_facts_with_lineage, write_table,
 )
 from playlytics.session import ensure_checkpoint_dir, table_path
 from playlytics.sources import literal
@@ -119,7 +119,7 @@ def refresh_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         stored.schema["src_file"]
     except Exception:
         build_review_facts(spark, data_dir)
-        stored = spark.read.parquet(path)
+    stored = read_facts_table(spark, path)
     decoded = decoded_lines(inp)
     reviews, _ = reviews_from_lines(literal.review_records(decoded), inp.raw.sentiment_lexicon)
     applied = stored.where(F.col("src_file").isNotNull()).select(

@@ -156,8 +156,10 @@ def genre_year_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the genre × release-year table, partitioned by genre."""
     inp = Inputs(spark, data_dir)
     path = table_path(spark, data_dir, "genre_year_playtime")
-    genre_year_playtime_table(inp.items, inp.games).write.mode("overwrite").partitionBy("genre").parquet(path)
-    stored = spark.read.parquet(path)
+    table = genre_year_playtime_table(inp.items, inp.games)
+    table.write.mode("overwrite").partitionBy("genre").parquet(path)
+    # The declared schema keeps genre text as text: folder names are never type-inferred.
+    stored = spark.read.schema(table.schema).parquet(path)
     return stored.select("genre", "release_year", "playtime", "n_players", "n_games")
 
 

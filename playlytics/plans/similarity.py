@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,12 +91,13 @@ def approx_neighbours(model: Model, k: int = K, max_distance: float = 1.0,
     within ``max_distance`` = 1 have cosine at least 0.5. Only games sharing a
     hash bucket are compared, never all pairs.
     """
-    index = model.idf.select("term", (F.row_number().over(Window.orderBy("term")) - 1).alias("ix"))
+    # Terms are numbered over the vocabulary, which is bounded by the catalog's tag and genre words.
+    index = model.idf.select("term", (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("ix"))
     size = model.idf.agg(F.count(F.lit(1))).first()[0]
     entries = model.vectors.join(index, "term").groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("ix", "weight"))).alias("e"))
-    to_vec = F.udf(lambda e: SparseVector(size, [x[0] for x in e], [x[1] for x in e]), VectorUDT())
-    feats = entries.select("id", to_vec("e").alias("features"))
+        F.map_from_entries(F.collect_list(F.struct("ix", "weight"))).alias("m"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(max(size, 1) - 1)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0.0)))
+    feats = entries.select("id", array_to_vector(dense).alias("features"))
     lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes",
                                       bucketLength=bucket_length, numHashTables=num_tables, seed=7)
     fitted = lsh.fit(feats)

@@ -79,8 +79,25 @@ def build_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_review_facts(spark, path)
 
 
+FACTS_SCHEMA = T.StructType([
+    T.StructField("posted", T.DateType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("sentiment_analysis", T.IntegerType()),
+    T.StructField("recommend", T.BooleanType()),
+    T.StructField("release_date", T.DateType()),
+    T.StructField("src_file", T.StringType()),
+    T.StructField("src_line_no", T.LongType()),
+    T.StructField("posted_year", T.IntegerType()),
+])
+
+
+def read_facts_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored review facts with their declared schema, lineage columns included."""
+    return spark.read.schema(FACTS_SCHEMA).parquet(path)
+
+
 def read_review_facts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
+    return read_facts_table(spark, path).select(
         "posted", "title", "sentiment_analysis", "recommend", "release_date",
         F.col("posted_year").cast("int"))
 
