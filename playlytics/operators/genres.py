@@ -47,5 +47,12 @@ def playtime_per_player_game(items: DataFrame) -> DataFrame:
 
 
 def join_catalog(per_key: DataFrame, catalog_rows: DataFrame) -> DataFrame:
-    """Inner join of pre-aggregated playtime to catalog rows; repeated ids count again."""
-    return per_key.join(catalog_rows, F.col("item_id") == F.col("_gid"), "inner").drop("_gid")
+    """Inner join of pre-aggregated playtime to catalog rows; repeated ids count again.
+
+    A semi join on the distinct matching ids comes first: the optimizer pushes
+    it below the library aggregations to the flattened entries, so entries of
+    games outside the genre are dropped before any shuffle.
+    """
+    ids = catalog_rows.select(F.col("_gid").alias("item_id")).distinct()
+    narrowed = per_key.join(ids, "item_id", "left_semi")
+    return narrowed.join(catalog_rows, F.col("item_id") == F.col("_gid"), "inner").drop("_gid")
