@@ -35,11 +35,15 @@ class Inputs:
         """Raw review rows, spread over all cores: each carries text to score."""
         return spread(self.raw.user_reviews)
 
+    @cached_property
+    def typed_reviews(self) -> DataFrame:
+        """Review rows typed and filtered like the review table, before sentiment scoring."""
+        return cleaning.typed_reviews(self.raw_reviews)[0]
+
     @cached_property
     def reviews(self) -> DataFrame:
         return cleaning.clean_reviews(self.raw_reviews, self.raw.sentiment_lexicon)[0]
 
     @cached_property
     def facts(self) -> DataFrame:
-        typed = cleaning.typed_reviews(self.raw_reviews)[0]
-        return cleaning.review_facts(typed, self.games, lexicon=self.raw.sentiment_lexicon)
+        return cleaning.review_facts(self.typed_reviews, self.games, lexicon=self.raw.sentiment_lexicon)

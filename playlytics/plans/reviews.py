@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions.dates import year_range
+from playlytics.functions.sentiment import with_sentiment
 from playlytics.functions.text import SENTIMENT_LABELS, sentiment_label
 from playlytics.operators import cleaning
 from playlytics.operators.cleaning import clean_reviews
@@ -92,12 +93,16 @@ def sentiment_by_release_year_all_table(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_reviews"))
 
 
-def has_negative_reviews_table(reviews: DataFrame, year: int = 2011) -> DataFrame:
-    """One row: whether any review posted in ``year`` is not recommending and negative."""
+def has_negative_reviews_table(typed: DataFrame, lexicon: DataFrame, year: int = 2011) -> DataFrame:
+    """One row: whether any review posted in ``year`` is not recommending and negative.
+
+    The year and flag filters run on typed rows, so only those reviews are scored.
+    """
     flag, sentiment_ok = NOT_RECOMMENDED
-    cond = year_range(F.col("posted"), year) & (F.col("recommend") == F.lit(flag)) & sentiment_ok(
-        F.col("sentiment_analysis"))
-    return reviews.agg(F.coalesce(F.max(cond), F.lit(False)).alias("found"))
+    rows = typed.where(year_range(F.col("posted"), year)).where(F.col("recommend") == F.lit(flag))
+    scored = with_sentiment(rows, lexicon)
+    found = F.max(sentiment_ok(F.col("sentiment_analysis")))
+    return scored.agg(F.coalesce(found, F.lit(False)).alias("found"))
 
 
 def game_review_summary_table(reviews: DataFrame) -> DataFrame:
@@ -123,10 +128,11 @@ def review_volume_by_month_table(reviews: DataFrame) -> DataFrame:
     )
 
 
-def latest_reviews_table(reviews: DataFrame, k: int = 20) -> DataFrame:
-    rows = reviews.where(F.col("posted").isNotNull())
+def latest_reviews_table(typed: DataFrame, lexicon: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most recently posted reviews; only those ``k`` are scored."""
+    rows = typed.where(F.col("posted").isNotNull())
     order = [F.desc("posted"), F.asc("user_id"), F.asc("item_id"), F.asc_nulls_first("review")]
-    return top_k(rows, k, order).select(
+    return with_sentiment(top_k(rows, k, order), lexicon).select(
         "rank", "user_id", "item_id", "posted", "recommend", "review", "sentiment_analysis")
 
 
@@ -204,7 +210,8 @@ def sentiment_by_release_year_all(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def has_negative_reviews(spark: SparkSession, data_dir: str, year: int = 2011) -> DataFrame:
-    return has_negative_reviews_table(Inputs(spark, data_dir).reviews, year)
+    inp = Inputs(spark, data_dir)
+    return has_negative_reviews_table(inp.typed_reviews, inp.raw.sentiment_lexicon, year)
 
 
 def game_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +223,8 @@ def review_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_reviews_table(Inputs(spark, data_dir).reviews)
+    inp = Inputs(spark, data_dir)
+    return latest_reviews_table(inp.typed_reviews, inp.raw.sentiment_lexicon)
 
 
 def recommend_share(spark: SparkSession, data_dir: str) -> DataFrame:
