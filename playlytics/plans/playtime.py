@@ -264,3 +264,31 @@ ORPHAN_LIBRARY_ITEMS_SQL = f"""{_BASE}
 SELECT item_id, COUNT(DISTINCT user_id) AS n_players, CAST(SUM(playtime_forever) AS BIGINT) AS playtime
 FROM items WHERE item_id NOT IN (SELECT id FROM games) GROUP BY item_id
 """
+
+
+def players_per_release_year_table(items: DataFrame, games: DataFrame) -> DataFrame:
+    """Per release year over all catalog games: distinct players, distinct games and total playtime.
+
+    Each library entry meets every catalog row of its game (a repeated id counts
+    again in the playtime); rows without a release date are left out.
+    """
+    dated = games.where(F.col("release_date").isNotNull()).select(
+        F.col("id").alias("_gid"), F.year("release_date").alias("release_year"))
+    pairs = G.join_catalog(G.playtime_per_player_game(items), dated)
+    return pairs.groupBy("release_year").agg(
+        F.count_distinct("user_id").alias("n_players"),
+        F.count_distinct("item_id").alias("n_games"),
+        F.sum("playtime").cast("bigint").alias("playtime"),
+    ).select(F.col("release_year").cast("int"), "n_players", "n_games", "playtime")
+
+
+def players_per_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return players_per_release_year_table(inp.items, inp.games)
+
+
+PLAYERS_PER_RELEASE_YEAR_SQL = f"""{_BASE}
+SELECT CAST(year(g.release_date) AS INT) AS release_year, COUNT(DISTINCT i.user_id) AS n_players,
+       COUNT(DISTINCT i.item_id) AS n_games, CAST(SUM(i.playtime_forever) AS BIGINT) AS playtime
+FROM items i JOIN games g ON i.item_id = g.id WHERE g.release_date IS NOT NULL GROUP BY 1
+"""

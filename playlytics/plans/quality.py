@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlytics.functions.dates import POSTED_BAD, posted_date, posted_status
 from playlytics.operators import cleaning
 from playlytics.operators.cleaning import flatten_reviews
+from playlytics.functions.numbers import digits_to_long, is_digit_id
 from playlytics.plans.inputs import Inputs
 from playlytics.sources.raw import RAW_SCHEMAS
 
@@ -149,3 +150,70 @@ POSTED_DATE_FAILURES_SQL = f"""
 SELECT posted, COUNT(*) AS n_reviews, bool_and(no_year_date IS NULL) AS dropped
 FROM ({cleaning.REVIEW_DATES_SQL}) WHERE posted_date IS NULL GROUP BY posted
 """
+
+
+# Review ratings: the helpful and funny texts as counts.
+HELPFUL_PATTERN = r"^\s*([0-9][0-9,]*) of ([0-9][0-9,]*) (?:people|person) \([0-9]+%\) found this review helpful\s*$"
+FUNNY_PATTERN = r"^\s*([0-9][0-9,]*) (?:people|person) found this review funny\s*$"
+NO_RATINGS = "No ratings yet"
+
+
+def _count_of(text, pattern: str, group: int):
+    digits = F.regexp_replace(F.regexp_extract(text, pattern, group), ",", "")
+    return F.when(text.rlike(pattern), digits.try_cast("bigint"))
+
+
+def review_helpfulness_table(reviews: DataFrame) -> DataFrame:
+    """Per reviewed game: how many readers rated its reviews, found them helpful, or funny.
+
+    ``helpful`` reads ``<h> of <n> people (<p>%) found this review helpful`` (``No ratings
+    yet`` is 0 of 0) and ``funny`` reads ``<f> people found this review funny`` (empty is 0);
+    other texts count as unknown and are left out of the sums. Review elements whose item id
+    (spaces ignored) is a number count; one row per such id.
+    """
+    flat = flatten_reviews(reviews)
+    item = F.trim(F.col("item_id"))
+    helpful = F.col("helpful")
+    funny = F.col("funny")
+    rows = flat.where(is_digit_id(item)).select(
+        digits_to_long(item).alias("item_id"),
+        F.when(helpful == F.lit(NO_RATINGS), F.lit(0).cast("bigint")).otherwise(
+            _count_of(helpful, HELPFUL_PATTERN, 1)).alias("h"),
+        F.when(helpful == F.lit(NO_RATINGS), F.lit(0).cast("bigint")).otherwise(
+            _count_of(helpful, HELPFUL_PATTERN, 2)).alias("r"),
+        F.when(funny == F.lit(""), F.lit(0).cast("bigint")).otherwise(_count_of(funny, FUNNY_PATTERN, 1)).alias("f"),
+    )
+    out = rows.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.sum("r").cast("bigint").alias("n_rated"),
+        F.sum("h").cast("bigint").alias("n_helpful"),
+        F.sum("f").cast("bigint").alias("n_funny"),
+    )
+    share = F.when(F.col("n_rated") > 0, F.col("n_helpful") / F.col("n_rated"))
+    return out.select("item_id", "n_reviews", "n_rated", "n_helpful", share.alias("helpful_share"), "n_funny")
+
+
+def review_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_helpfulness_table(Inputs(spark, data_dir).raw_reviews)
+
+
+_HELPFUL_SQL_PATTERN = HELPFUL_PATTERN.replace("'", "''")
+_FUNNY_SQL_PATTERN = FUNNY_PATTERN.replace("'", "''")
+
+REVIEW_HELPFULNESS_SQL = f"""
+WITH e AS (SELECT r.item_id AS raw_id, r.helpful, r.funny
+           FROM (SELECT UNNEST(reviews) AS r FROM user_reviews)),
+rows AS (
+  SELECT TRY_CAST(trim(raw_id) AS BIGINT) AS item_id,
+    CASE WHEN helpful = 'No ratings yet' THEN 0 WHEN regexp_matches(helpful, '{_HELPFUL_SQL_PATTERN}')
+         THEN TRY_CAST(replace(regexp_extract(helpful, '{_HELPFUL_SQL_PATTERN}', 1), ',', '') AS BIGINT) END AS h,
+    CASE WHEN helpful = 'No ratings yet' THEN 0 WHEN regexp_matches(helpful, '{_HELPFUL_SQL_PATTERN}')
+         THEN TRY_CAST(replace(regexp_extract(helpful, '{_HELPFUL_SQL_PATTERN}', 2), ',', '') AS BIGINT) END AS r,
+    CASE WHEN funny = '' THEN 0 WHEN regexp_matches(funny, '{_FUNNY_SQL_PATTERN}')
+         THEN TRY_CAST(replace(regexp_extract(funny, '{_FUNNY_SQL_PATTERN}', 1), ',', '') AS BIGINT) END AS f
+  FROM e
+  WHERE regexp_full_match(trim(raw_id), '[0-9]+') AND TRY_CAST(trim(raw_id) AS BIGINT) IS NOT NULL)
+SELECT item_id, COUNT(*) AS n_reviews, CAST(SUM(r) AS BIGINT) AS n_rated, CAST(SUM(h) AS BIGINT) AS n_helpful,
+       CASE WHEN SUM(r) > 0 THEN SUM(h) / SUM(r) END AS helpful_share, CAST(SUM(f) AS BIGINT) AS n_funny
+FROM rows GROUP BY item_id
+"""
