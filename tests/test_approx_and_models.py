@@ -95,11 +95,39 @@ def test_user_item_recommendations_skip_owned_games(spark, sf001):
     assert ranks.where(F.col("m") != F.col("c")).count() == 0
 
 
-def test_user_similar_games_skip_owned_games(spark, sf001):
-    recs = models.user_similar_games(spark, sf001)
-    owned = tables.clean_items(spark, sf001).select("user_id", "item_id")
-    assert recs.count() > 0
-    assert recs.join(owned, ["user_id", "item_id"], "left_semi").count() == 0
+def test_user_similar_games_equal_brute_force(spark, sf001):
+    recs = {}
+    for r in models.user_similar_games(spark, sf001).collect():
+        recs.setdefault(r.user_id, []).append((r.rank, r.item_id, r.score))
+    vec = {}
+    for r in similarity.tfidf_item_vectors(spark, sf001).collect():
+        vec.setdefault(r.id, {})[r.term] = r.weight
+    docs = sorted(r.id for r in similarity.Model(tables.clean_games(spark, sf001)).doc_ids.collect())
+    playtime = {}
+    for r in tables.clean_items(spark, sf001).collect():
+        playtime.setdefault(r.user_id, {}).setdefault(r.item_id, 0)
+        playtime[r.user_id][r.item_id] += r.playtime_forever
+    doc_set = set(docs)
+    checked = 0
+    for user, games in sorted(playtime.items())[::7]:
+        played = sorted((g for g, p in games.items() if p > 0 and g in doc_set), key=lambda g: (-games[g], g))
+        favourites = played[:3]
+        if not favourites:
+            assert user not in recs
+            continue
+
+        def score(g):
+            return max(round(sum(w * vec.get(g, {}).get(t, 0.0) for t, w in vec.get(f, {}).items()), 6)
+                       for f in favourites if f != g) if any(f != g for f in favourites) else None
+
+        cands = [(score(g), g) for g in docs if g not in games]
+        cands = [(s, g) for s, g in cands if s is not None]
+        expected = sorted(cands, key=lambda x: (-x[0], x[1]))[:5]
+        got = [(g, s) for _, g, s in sorted(recs.get(user, []))]
+        assert [g for g, _ in got] == [g for _, g in expected], user
+        assert [s for _, s in got] == pytest.approx([s for s, _ in expected], abs=1e-6)
+        checked += 1
+    assert checked > 0
 
 
 def test_table_profile_counts(spark, odd):
