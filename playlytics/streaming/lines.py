@@ -89,16 +89,6 @@ class BatchFolders:
     def log_lines(self, lines: DataFrame, batch_id: int) -> None:
         self.write(lines.select("file", "line_no"), "lines", batch_id)
 
-    def latest_version(self, name: str, batch_id: int) -> DataFrame | None:
-        """The snapshot written by the newest batch before ``batch_id``, if any."""
-        df = self.earlier(name, batch_id)
-        if df is None:
-            return None
-        newest = df.agg(F.max("batch")).first()[0]
-        if newest is None:
-            return None
-        return df.where(F.col("batch") == newest).drop("batch")
-
 
 def clean_review_lines(decoded: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Review rows of decoded lines, cleaned like the review table, with their line."""
@@ -150,8 +140,9 @@ def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentiment_by_posted_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running review counts per posted year and sentiment label over dumped reviews.
 
-    Each batch adds its new rows' counts to the previous batch's totals and
-    stores the result as its own snapshot; the newest snapshot is the answer.
+    Each batch stores only the counts of its own new rows; the answer sums
+    the stored counts of all batches, so a batch writes in proportion to its
+    size and a replayed batch replaces its own counts.
     """
     folders = BatchFolders(spark, table_path(spark, data_dir, "stream/sentiment_by_posted_year"))
     lexicon = read_raw(spark, data_dir, "sentiment_lexicon")
@@ -164,26 +155,25 @@ def stream_sentiment_by_posted_year(spark: SparkSession, data_dir: str) -> DataF
         fresh = counted.groupBy(F.year("posted").alias("posted_year"),
                                 sentiment_label(F.col("sentiment_analysis")).alias("sentiment")).agg(
             F.count(F.lit(1)).alias("n_reviews"))
-        prev = folders.latest_version("counts", batch_id)
-        total = fresh if prev is None else prev.unionByName(fresh)
-        total = total.groupBy("posted_year", "sentiment").agg(F.sum("n_reviews").cast("bigint").alias("n_reviews"))
-        folders.write(total, "counts", batch_id)
+        folders.write(fresh, "counts", batch_id)
         folders.log_lines(lines, batch_id)
 
     _run(line_stream(spark, data_dir), handle, folders.path("_checkpoint"))
-    counts = folders.latest_version("counts", 1 << 62)
+    counts = _read_or_none(spark, folders.path("counts"))
     if counts is None:
         return spark.createDataFrame([], "posted_year int, sentiment string, n_reviews bigint")
-    return counts.select(F.col("posted_year").cast("int"), "sentiment", F.col("n_reviews").cast("bigint"))
+    totals = counts.groupBy("posted_year", "sentiment").agg(F.sum("n_reviews").alias("n_reviews"))
+    return totals.select(F.col("posted_year").cast("int"), "sentiment", F.col("n_reviews").cast("bigint"))
 
 
 def stream_library_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each player's newest dumped library as dump lines stream in.
 
-    The table of newest records is keyed by player; each batch merges its own
-    newest record per player into the previous snapshot with the same ordering
-    (fetched_at, then file, then line_no), so a late line never replaces a
-    newer record whatever order lines arrive in.
+    Each batch stores only its own newest record per player. The table is
+    read as the newest record per player over all batches, ordered by
+    fetched_at, then file, then line_no, so a late line never replaces a newer
+    record whatever order lines arrive in, and no batch rewrites other
+    players' records.
     """
     folders = BatchFolders(spark, table_path(spark, data_dir, "stream/library_upsert"))
 
@@ -193,18 +183,17 @@ def stream_library_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             folders.write(literal.bad_lines(decoded), "quarantine", batch_id)
             fresh = latest_library_per_user(literal.library_records(decoded))
-            prev = folders.latest_version("libraries", batch_id)
-            merged = fresh if prev is None else latest_library_per_user(prev.unionByName(fresh))
-            folders.write(merged, "libraries", batch_id)
+            folders.write(fresh, "libraries", batch_id)
         finally:
             decoded.unpersist()
         folders.log_lines(lines, batch_id)
 
     _run(line_stream(spark, data_dir), handle, folders.path("_checkpoint"))
-    latest = folders.latest_version("libraries", 1 << 62)
-    if latest is None:
+    stored = _read_or_none(spark, folders.path("libraries"))
+    if stored is None:
         return spark.createDataFrame([], "user_id string, item_id bigint, item_name string, "
                                          "playtime_forever bigint, fetched_at timestamp")
+    latest = latest_library_per_user(stored.drop("batch"))
     items, _ = cleaning.clean_items(latest.select("user_id", "items"))
     when = latest.select("user_id", "fetched_at")
     return items.join(when, "user_id").select(*cleaning.ITEMS_COLUMNS, "fetched_at")
