@@ -66,11 +66,15 @@ def latest_library_per_user(records: DataFrame) -> DataFrame:
 
 
 def upsert_items(items: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace the rows of every dumped player with their newest dump, cleaned as the items table."""
+    """Replace the rows of every dumped player with their newest dump, cleaned as the items table.
+
+    Both parts are distinct and hold disjoint players, so their union needs
+    no further de-duplication (and no shuffle of the whole table).
+    """
     dumped = latest.select("user_id")
     kept = items.join(dumped, "user_id", "left_anti")
     fresh, _ = cleaning.clean_items(latest.select("user_id", "items"))
-    return kept.unionByName(fresh).distinct()
+    return kept.unionByName(fresh)
 
 
 def upsert_libraries_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
