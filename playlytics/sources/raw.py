@@ -95,8 +95,13 @@ def spread(df: DataFrame) -> DataFrame:
     table stored as a few unsplittable files would otherwise run its costly
     per-row work (such as review text scoring) in a few tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 

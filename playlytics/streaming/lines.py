@@ -19,6 +19,8 @@ event time.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -34,7 +36,11 @@ REVIEW_COLUMNS = ["file", "line_no", "user_id", "item_id", "posted", "recommend"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Whether ``path`` is a folder, asked of the session's file system."""
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return os.path.isdir(path.removeprefix("file:"))
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.getFileStatus(jpath).isDirectory()
 
