@@ -146,9 +146,9 @@ def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentiment_by_posted_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running review counts per posted year and sentiment label over dumped reviews.
 
-    Each batch stores only the counts of its own new rows; the answer sums
-    the stored counts of all batches, so a batch writes in proportion to its
-    size and a replayed batch replaces its own counts.
+    Each batch stores the counts of its own new rows, then rewrites the small
+    totals table (one row per year and label) as the sum over all batches so
+    far. A replayed batch replaces its own counts, and the totals follow.
     """
     folders = BatchFolders(spark, table_path(spark, data_dir, "stream/sentiment_by_posted_year"))
     lexicon = read_raw(spark, data_dir, "sentiment_lexicon")
@@ -162,13 +162,15 @@ def stream_sentiment_by_posted_year(spark: SparkSession, data_dir: str) -> DataF
                                 sentiment_label(F.col("sentiment_analysis")).alias("sentiment")).agg(
             F.count(F.lit(1)).alias("n_reviews"))
         folders.write(fresh, "counts", batch_id)
+        counts = spark.read.parquet(folders.path("counts")).where(F.col("batch") <= batch_id)
+        totals = counts.groupBy("posted_year", "sentiment").agg(F.sum("n_reviews").cast("bigint").alias("n_reviews"))
+        totals.write.mode("overwrite").parquet(folders.path("totals"))
         folders.log_lines(lines, batch_id)
 
     _run(line_stream(spark, data_dir), handle, folders.path("_checkpoint"))
-    counts = _read_or_none(spark, folders.path("counts"))
-    if counts is None:
+    totals = _read_or_none(spark, folders.path("totals"))
+    if totals is None:
         return spark.createDataFrame([], "posted_year int, sentiment string, n_reviews bigint")
-    totals = counts.groupBy("posted_year", "sentiment").agg(F.sum("n_reviews").alias("n_reviews"))
     return totals.select(F.col("posted_year").cast("int"), "sentiment", F.col("n_reviews").cast("bigint"))
 
 
