@@ -138,3 +138,31 @@ def refresh_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("posted_year").parquet(path))
     return read_review_facts(spark, path)
+
+
+def library_growth_by_fetch_day_table(decoded: DataFrame) -> DataFrame:
+    """Per day the dump lines were fetched (session time zone): lines read, bad lines, players, games listed.
+
+    Counts are over distinct dump lines of the library source; players and
+    listed games come from the lines that decode.
+    """
+    lib = decoded.where(F.col("source") == literal.LIBRARY_SOURCE)
+    records = literal.library_records(lib)
+    good = records.groupBy(F.to_date("fetched_at").alias("fetch_day")).agg(
+        F.count_distinct("user_id").alias("n_players"),
+        F.sum(F.size("items")).cast("bigint").alias("n_entries"),
+    )
+    lines = lib.groupBy(F.to_date("fetched_at").alias("fetch_day")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("n_bad_lines"),
+    )
+    return lines.join(good, "fetch_day", "left").select(
+        "fetch_day", "n_lines", "n_bad_lines",
+        F.coalesce(F.col("n_players"), F.lit(0)).cast("bigint").alias("n_players"),
+        F.coalesce(F.col("n_entries"), F.lit(0)).cast("bigint").alias("n_entries"),
+    )
+
+
+def library_growth_by_fetch_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl progress of the library dumps per fetch day."""
+    return library_growth_by_fetch_day_table(decoded_lines(Inputs(spark, data_dir)))

@@ -9,6 +9,7 @@ from playlytics.functions.dates import POSTED_BAD, posted_date, posted_status
 from playlytics.functions.numbers import digits_to_long, is_digit_id
 from playlytics.operators import cleaning
 from playlytics.operators.cleaning import flatten_reviews
+from playlytics.operators.ranking import top_k_per_group
 from playlytics.plans.inputs import Inputs
 from playlytics.sources.raw import RAW_SCHEMAS
 
@@ -217,3 +218,48 @@ SELECT item_id, COUNT(*) AS n_reviews, CAST(SUM(r) AS BIGINT) AS n_rated, CAST(S
        CASE WHEN SUM(r) > 0 THEN SUM(h) / SUM(r) END AS helpful_share, CAST(SUM(f) AS BIGINT) AS n_funny
 FROM rows GROUP BY item_id
 """
+
+
+def top_helpful_reviews_table(reviews: DataFrame, k: int = 3) -> DataFrame:
+    """Per reviewed game, the ``k`` reviews readers found most helpful.
+
+    Only reviews rated by at least one reader count. Order: helpful share
+    (helpful / rated) descending, then more ratings, then user_id and review text
+    ascending (null text first). Review elements whose item id (spaces ignored) is
+    a number count, as in ``review_helpfulness_table``.
+    """
+    flat = flatten_reviews(reviews)
+    item = F.trim(F.col("item_id"))
+    helpful = F.col("helpful")
+    rows = flat.where(is_digit_id(item)).select(
+        digits_to_long(item).alias("item_id"), "user_id", "review",
+        _count_of(helpful, HELPFUL_PATTERN, 1).alias("n_helpful"),
+        _count_of(helpful, HELPFUL_PATTERN, 2).alias("n_rated"),
+    ).where(F.col("n_rated") > 0)
+    rows = rows.withColumn("helpful_share", F.col("n_helpful") / F.col("n_rated"))
+    order = [F.desc("helpful_share"), F.desc("n_rated"), F.asc("user_id"), F.asc_nulls_first("review")]
+    ranked = top_k_per_group(rows, ["item_id"], k, order)
+    return ranked.select("item_id", "rank", "user_id", "n_helpful", "n_rated", "helpful_share", "review")
+
+
+def top_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_helpful_reviews_table(Inputs(spark, data_dir).raw_reviews)
+
+
+TOP_HELPFUL_REVIEWS_SQL = f"""
+WITH e AS (SELECT user_id, r.item_id AS raw_id, r.helpful, r.review
+           FROM (SELECT user_id, UNNEST(reviews) AS r FROM user_reviews)),
+rows AS (
+  SELECT TRY_CAST(trim(raw_id) AS BIGINT) AS item_id, user_id, review,
+    CASE WHEN regexp_matches(helpful, '{_HELPFUL_SQL_PATTERN}')
+         THEN TRY_CAST(replace(regexp_extract(helpful, '{_HELPFUL_SQL_PATTERN}', 1), ',', '') AS BIGINT) END AS n_helpful,
+    CASE WHEN regexp_matches(helpful, '{_HELPFUL_SQL_PATTERN}')
+         THEN TRY_CAST(replace(regexp_extract(helpful, '{_HELPFUL_SQL_PATTERN}', 2), ',', '') AS BIGINT) END AS n_rated
+  FROM e
+  WHERE regexp_full_match(trim(raw_id), '[0-9]+') AND TRY_CAST(trim(raw_id) AS BIGINT) IS NOT NULL),
+rated AS (SELECT *, n_helpful / n_rated AS helpful_share FROM rows WHERE n_rated > 0)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY helpful_share DESC, n_rated DESC, user_id,
+                                        review NULLS FIRST) AS INT) AS rank,
+       user_id, n_helpful, n_rated, helpful_share, review
+FROM rated QUALIFY rank <= 3
+"""

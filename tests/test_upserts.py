@@ -59,3 +59,28 @@ def test_sentiment_map_equals_counts(spark, sf001):
     assert dict(row.counts) == counts
     (empty,) = reviews.sentiment_by_year_map(spark, sf001, year=1900).collect()
     assert dict(empty.counts) == {}
+
+
+def test_library_growth_by_fetch_day_brute_force(spark, odd):
+    rows = spark.read.parquet(f"{odd}/literal_lines.parquet").where(F.col("source") == "user_items")
+    seen = {}
+    for r in rows.collect():
+        seen[(r.file, r.line_no)] = r
+    expected = {}
+    for r in seen.values():
+        day = r.fetched_at.date()
+        e = expected.setdefault(day, {"lines": 0, "bad": 0, "players": set(), "entries": 0})
+        e["lines"] += 1
+        try:
+            rec = literal.decode_record(r.line, literal.LIBRARY_LAYOUT)
+        except literal.BadRecord:
+            e["bad"] += 1
+            continue
+        e["players"].add(rec["user_id"])
+        e["entries"] += len(rec["items"])
+    got = {r.fetch_day: r for r in ingest.library_growth_by_fetch_day(spark, odd).collect()}
+    assert set(got) == set(expected)
+    for day, e in expected.items():
+        r = got[day]
+        assert (r.n_lines, r.n_bad_lines, r.n_players, r.n_entries) == (
+            e["lines"], e["bad"], len(e["players"]), e["entries"])
