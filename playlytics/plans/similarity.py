@@ -63,8 +63,9 @@ def similar_items_table(games: DataFrame, item_id: int = 777770, skip_first: boo
     model = Model(games)
     query = model.vectors.where(F.col("id") == F.lit(item_id)).select("term", "weight")
     scores = tfidf.scores_against(model.vectors, query, model.doc_ids)
-    known = model.doc_ids.where(F.col("id") == F.lit(item_id))
-    scores = scores.join(known.select(F.lit(1).alias("_k")).limit(1), how="inner", on=F.lit(True)).drop("_k")
+    # No rows at all when the queried game is not a document.
+    known = model.doc_ids.where(F.col("id") == F.lit(item_id)).agg(F.count(F.lit(1))).scalar()
+    scores = scores.where(known > 0)
     order = [F.desc("score"), F.asc("id")]
     if skip_first:
         ranked = top_k(scores, K + 1, order).where(F.col("rank") > 1).withColumn("rank", F.col("rank") - 1)

@@ -139,3 +139,8 @@ def test_table_profile_counts(spark, odd):
         assert got[c].rows == total
         assert got[c].non_null == df.where(F.col(c).isNotNull()).count()
     assert got["items"].data_type.startswith("array<struct<")
+
+
+def test_unknown_item_gives_no_rows(spark, sf001):
+    assert similarity.similar_items(spark, sf001, -5).count() == 0
+    assert similarity.similar_items_positional(spark, sf001, -5).count() == 0
