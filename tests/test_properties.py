@@ -51,3 +51,10 @@ def test_genre_filter_reaches_library_entries(spark, sf001):
     plan = playtime.peak_year_for_genre(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     generate = plan.index("Generate")
     assert "LeftSemi" in plan[:generate], "the genre's game ids should cut entries before the aggregations"
+
+
+def test_review_text_is_tokenized_once_per_plan(spark, sf001):
+    for job in (reviews.sentiment_by_year, reviews.most_recommended, reviews.least_recommended_all_years,
+                reviews.has_negative_reviews, reviews.sentiment_by_release_year_all):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("regexp_extract_all") == 1, job.__name__
