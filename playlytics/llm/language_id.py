@@ -16,7 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlytics.llm.shingles import mix
+
 ROUNDS = 3
+# Pieces are looked up by a hash of their letters, behind a table of the hashes' first bits.
+KEY_BITS = 22
+KEY_STEP = np.uint64(0x9E3779B97F4A7C15)
 LONGEST = 40
 WORDS_AT_ONCE = 20_000
 SMOOTHING = 0.05
@@ -35,27 +40,49 @@ class Pieces:
         # The last row is any single character outside the vocabulary.
         self.other = len(self.index)
         self.chance = np.full((self.other + 1, len(languages)), 1 / (self.other + 1))
-        lengths: dict[str, set[int]] = {}
-        for piece in self.index:
-            lengths.setdefault(piece[:2], set()).add(len(piece))
-        self.lengths = {start: sorted(found) for start, found in lengths.items()}
+        keys = np.array([self._key(p) for p in self.index], np.uint64)
+        self.order = np.argsort(keys)
+        self.keys, self.longest = keys[self.order], max(map(len, self.index))
+        self.maybe = np.zeros(1 << KEY_BITS, bool)
+        self.maybe[keys >> np.uint64(64 - KEY_BITS)] = True
         self.known: dict[str, int] = {}
         self.scores = np.zeros((0, len(languages)))
 
+    @staticmethod
+    def _key(piece: str) -> int:
+        key = np.zeros(1, np.uint64)
+        for letter in piece:
+            key = key * KEY_STEP + np.uint64(ord(letter))
+        return mix(key)[0]
+
     def lattice(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per place in the words, the pieces that end there: where they start, of which word, which piece."""
-        arcs: list[tuple[int, int, int, int]] = []
-        index, lengths, other = self.index, self.lengths, self.other
-        for k, word in enumerate(words):
-            size = len(word)
-            for at in range(size):
-                arcs.append((at + 1, at, k, index.get(word[at], other)))
-                for length in lengths.get(word[at:at + 2], ()):
-                    if at + length <= size and (piece := index.get(word[at:at + length])) is not None:
-                        arcs.append((at + length, at, k, piece))
-        table = np.array(arcs, np.int32)
-        table = table[np.argsort(table[:, 0], kind="stable")]
-        return [(part[:, 1], part[:, 2], part[:, 3]) for part in np.split(table, np.flatnonzero(np.diff(table[:, 0])) + 1)]
+        letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+        sizes = np.array(list(map(len, words)))
+        word = np.repeat(np.arange(len(words)), sizes)
+        place = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        found, at, key = [], np.arange(len(letters)), np.zeros(len(letters), np.uint64)
+        for length in range(1, self.longest + 1):
+            inside = place[at] + length <= sizes[word[at]]
+            at, key = at[inside], key[inside]
+            key = key * KEY_STEP + letters[at + length - 1]
+            mixed = mix(key)
+            hit = np.flatnonzero(self.maybe[mixed >> np.uint64(64 - KEY_BITS)])
+            row = np.minimum(np.searchsorted(self.keys, mixed[hit]), len(self.keys) - 1)
+            same = self.keys[row] == mixed[hit]
+            if length == 1:
+                piece = np.full(len(at), self.other)
+                piece[hit[same]] = self.order[row[same]]
+                found.append((at, piece, length))
+            else:
+                found.append((at[hit[same]], self.order[row[same]], length))
+        start = np.concatenate([f[0] for f in found])
+        piece = np.concatenate([f[1] for f in found])
+        end = np.concatenate([(place[f[0]] + f[2]).astype(np.int16) for f in found])
+        order = np.argsort(end, kind="stable")
+        start, piece = start[order], piece[order]
+        cuts = np.flatnonzero(np.diff(end[order])) + 1
+        return [(place[s], word[s], p) for s, p in zip(np.split(start, cuts), np.split(piece, cuts))]
 
     def forward(self, steps: list, words: int) -> np.ndarray:
         """Probability of each word's beginning up to each place, summed over all segmentations."""

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlytics.llm import bpe, language_id, ngram_join, packing, quality
+from playlytics.llm import (
+    bpe, language_id, licenses, near_vectors, ngram_join, packing, permutation_index, personal_data, quality,
+    url_rules,
+)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +62,44 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language; one fold of three is held out of learning."""
     found = language_id.identify(read(spark, data_dir, "documents"), language_model(spark, data_dir))
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one."""
+    return permutation_index.nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near copies, their smallest id, and whether it is the one to keep."""
+    return near_vectors.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word count, license phrases with their place, license labels and certainty."""
+    found = licenses.scan_licenses(read(spark, data_dir, "documents"))
+    base = F.coalesce(F.col("starts.label"), F.array().cast("array<string>"))
+    mined = F.coalesce(F.col("detections.label"), F.array().cast("array<string>"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min("starts.word").alias("first_word"), F.array_max("starts.word").alias("last_word"),
+        joined(base).alias("base_labels"), joined(F.concat(base, mined)).alias("labels"),
+        F.greatest(F.when(F.size(base) > 0, 0.9).otherwise(0.0), F.coalesce(F.array_max("detections.sure"), F.lit(0.0))).alias("score"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed. A page shows the document whose number its path names, so the
+    documents' quality labels teach which URLs lead to poor text."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    shown = pages.withColumn("doc_id", F.regexp_extract("url", r"://[^/?#]*/\w+/([0-9]{1,18})", 1).try_cast("long"))
+    labelled = shown.join(read(spark, data_dir, "labels"), "doc_id").select("url", (F.col("quality") == 0).alias("blocked"))
+    judged = url_rules.judge_urls(pages, url_rules.mine_rules(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of personal data by kind, a digest of their places, and all spans."""
+    found = personal_data.find_personal_data(read(spark, data_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(F.col("base.kind"), F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
