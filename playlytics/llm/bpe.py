@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words remembered by a worker; beyond that its memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 BATCH_CHARS = 1 << 21
 LONG_WORD = 200
 # Marks the end of a word in vocabularies that have one; UTF-8 text never holds this byte.
