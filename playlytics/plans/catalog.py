@@ -79,8 +79,8 @@ def catalog_id_conflicts_table(games: DataFrame) -> DataFrame:
 
 # Jobs over an input folder.
 
-def game_lookup(spark: SparkSession, data_dir: str, game_id: int = 777770) -> DataFrame:
-    return game_lookup_table(Inputs(spark, data_dir).games, game_id)
+def game_lookup(spark: SparkSession, data_dir: str, id: int = 777770) -> DataFrame:
+    return game_lookup_table(Inputs(spark, data_dir).games, id)
 
 
 def game_prices(spark: SparkSession, data_dir: str) -> DataFrame:

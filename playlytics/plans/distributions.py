@@ -158,27 +158,15 @@ def approx_most_owned_items_table(items: DataFrame, k: int = 20, tracked: int =
         "rank", "item_name", F.col("n_rows").cast("bigint"))
 
 
-# Genres whose estimate is below this are recounted exactly.
-EXACT_BELOW = 2000
-# Relative standard deviation of the distinct-count sketch.
-SKETCH_RSD = 0.01
+# A sketch keeps up to 2**SKETCH_BITS hashes per genre: exact up to that many players, within about 1% beyond.
+SKETCH_BITS = 14
 
 
 def approx_players_per_genre_table(items: DataFrame, games: DataFrame) -> DataFrame:
-    """Distinct players per genre from a HyperLogLog sketch, small genres counted exactly.
-
-    The sketch keeps a fixed few kilobytes per genre however many players own
-    its games. Genres estimated below ``EXACT_BELOW`` are recounted with an
-    exact distinct count, which is cheap because they are small.
-    """
-    per_player = items.select("user_id", "item_id").distinct()
-    pairs = join_catalog(per_player, games_by_genre(games, dated=False)).select("genre", "user_id")
-    est = pairs.groupBy("genre").agg(F.approx_count_distinct("user_id", SKETCH_RSD).alias("est"))
-    small = est.where(F.col("est") < EXACT_BELOW).select("genre")
-    exact = pairs.join(F.broadcast(small), "genre", "left_semi").groupBy("genre").agg(
-        F.count_distinct("user_id").alias("exact"))
-    return est.join(exact, "genre", "left").select(
-        "genre", F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("n_players"))
+    """Distinct players per genre from one theta sketch per genre, of fixed size however many players own its games."""
+    pairs = join_catalog(items.select("user_id", "item_id"), games_by_genre(games, dated=False)).select("genre", "user_id")
+    return pairs.groupBy("genre").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_BITS)).cast("bigint").alias("n_players"))
 
 
 # Jobs over an input folder.

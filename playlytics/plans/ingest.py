@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from playlytics.operators import cleaning
 from playlytics.plans.inputs import Inputs
 from playlytics.plans.tables import (
-    FACTS_LINEAGE, REVIEW_FACTS_COLUMNS, build_review_facts, read_facts_table, read_review_facts,
-    review_facts_with_lineage, write_table,
+    FACTS_LINEAGE, REVIEW_FACTS_COLUMNS, read_facts_table, read_review_facts, review_facts_with_lineage,
 )
-from playlytics.session import ensure_checkpoint_dir, table_path
+from playlytics.session import ensure_checkpoint_dir, latest_version, table_path, write_table
 from playlytics.sources import literal
 
 
@@ -28,9 +27,8 @@ def decoded_lines_stored(inp: Inputs) -> DataFrame:
 
 def _write_ingest(spark: SparkSession, data_dir: str, name: str, records: DataFrame,
                   decoded: DataFrame) -> DataFrame:
-    path = table_path(spark, data_dir, name)
-    write_table(records, path)
-    write_table(literal.bad_lines(decoded), table_path(spark, data_dir, "lines_quarantine"))
+    path = write_table(records, table_path(spark, data_dir, name))
+    write_table(literal.bad_lines(decoded), table_path(spark, data_dir, f"{name}_quarantine"))
     return spark.read.parquet(path).select(*records.columns)
 
 
@@ -49,8 +47,7 @@ def ingest_library_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every distinct dump line that decodes to no record."""
     bad = literal.bad_lines(decoded_lines(Inputs(spark, data_dir)))
-    path = table_path(spark, data_dir, "lines_quarantine")
-    write_table(bad, path)
+    path = write_table(bad, table_path(spark, data_dir, "lines_quarantine"))
     return spark.read.parquet(path).select("file", "line_no", "source", "fetched_at", "line")
 
 
@@ -80,25 +77,24 @@ def upsert_items(items: DataFrame, latest: DataFrame) -> DataFrame:
 def upsert_libraries_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest dumped library of each player into the stored items table.
 
-    The stored table is read, merged, checkpointed to cut its lineage from the
-    files it is about to replace, and written back in place. Merging the same
-    dump again gives the same table.
+    The first run starts from the cleaned libraries, later ones from the newest
+    merged version. Each run writes a new version as a whole, so a stopped run
+    changes nothing and merging the same dump again gives the same table. Bad
+    lines and entries without a numeric game id go to quarantine.
     """
     inp = Inputs(spark, data_dir)
-    ensure_checkpoint_dir(spark)
-    path = table_path(spark, data_dir, "items")
-    try:
-        items = spark.read.parquet(path).select(*cleaning.ITEMS_COLUMNS)
-    except Exception:
+    path = table_path(spark, data_dir, "merged_items")
+    stored = latest_version(spark, path)
+    if stored:
+        items = spark.read.parquet(stored).select(*cleaning.ITEMS_COLUMNS)
+    else:
         items, bad = cleaning.clean_items(inp.raw.user_libraries)
-        write_table(items, path)
-        write_table(bad, table_path(spark, data_dir, "items_quarantine"))
-        items = spark.read.parquet(path).select(*cleaning.ITEMS_COLUMNS)
-    decoded = decoded_lines(inp)
-    write_table(literal.bad_lines(decoded), table_path(spark, data_dir, "lines_quarantine"))
-    merged = upsert_items(items, latest_library_per_user(literal.library_records(decoded))).checkpoint()
-    write_table(merged, path)
-    return spark.read.parquet(path).select(*cleaning.ITEMS_COLUMNS)
+        write_table(bad, table_path(spark, data_dir, "merged_items_quarantine"))
+    decoded = decoded_lines_stored(inp)
+    latest = latest_library_per_user(literal.library_records(decoded))
+    write_table(literal.bad_lines(decoded), table_path(spark, data_dir, "merged_items_lines_quarantine"))
+    write_table(cleaning.clean_items(latest.select("user_id", "items"))[1], table_path(spark, data_dir, "merged_items_quarantine"))
+    return spark.read.parquet(write_table(upsert_items(items, latest), path)).select(*cleaning.ITEMS_COLUMNS)
 
 
 def reviews_from_lines(records: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,33 +106,35 @@ def reviews_from_lines(records: DataFrame, lexicon: DataFrame) -> tuple[DataFram
 def refresh_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add dumped reviews to the stored review facts, rewriting only touched posted years.
 
-    Rows carry the dump line they came from, so lines already applied are
-    skipped and a second run adds nothing. Only the posted-year partitions
-    receiving rows are overwritten (dynamic partition overwrite); the rest keep
-    their files.
+    A log names the dump lines already applied; they are skipped before
+    decoding. It grows only after all partitions are stored, and rows carry the
+    line they came from, so a run after a stop replaces what the stopped one had
+    added. Only the posted-year partitions receiving rows are overwritten
+    (dynamic partition overwrite); the rest keep their files.
     """
     inp = Inputs(spark, data_dir)
     ensure_checkpoint_dir(spark)
-    path = table_path(spark, data_dir, "review_facts")
-    try:
-        stored = spark.read.parquet(path)
-        stored.schema["src_file"]
-    except Exception:
-        build_review_facts(spark, data_dir)
-    stored = read_facts_table(spark, path)
-    decoded = decoded_lines(inp)
+    log = table_path(spark, data_dir, "refreshed_facts_lines")
+    path = latest_version(spark, table_path(spark, data_dir, "refreshed_facts"))
+    if not path:
+        path = write_table(review_facts_with_lineage(inp.facts), table_path(spark, data_dir, "refreshed_facts"), ["posted_year"])
+    stored, lines = read_facts_table(spark, path), literal.distinct_lines(inp.raw.literal_lines)
+    if applied := latest_version(spark, log):
+        lines = lines.join(spark.read.parquet(applied), ["file", "line_no"], "left_anti")
+    decoded = literal.decode_lines(lines).checkpoint()
+    handled = decoded.select("file", "line_no")
+    if handled.isEmpty():
+        return read_review_facts(spark, path)
     reviews, _ = reviews_from_lines(literal.review_records(decoded), inp.raw.sentiment_lexicon)
-    applied = stored.where(F.col("src_file").isNotNull()).select(
-        F.col("src_file").alias("file"), F.col("src_line_no").alias("line_no")).distinct()
-    fresh = reviews.join(applied, ["file", "line_no"], "left_anti")
-    fresh_facts = cleaning.review_facts(fresh, inp.games, keep=["file", "line_no"])
+    fresh_facts = cleaning.review_facts(reviews, inp.games, keep=["file", "line_no"])
     fresh_facts = review_facts_with_lineage(fresh_facts, F.col("file"), F.col("line_no")).checkpoint()
     touched = fresh_facts.select("posted_year").distinct()
-    old_rows = stored.join(touched, stored["posted_year"].eqNullSafe(touched["posted_year"]), "left_semi")
+    old_rows = stored.join(touched, stored["posted_year"].eqNullSafe(touched["posted_year"]), "left_semi").join(
+        handled, (F.col("src_file") == handled["file"]) & (F.col("src_line_no") == handled["line_no"]), "left_anti")
     rewrite = old_rows.select(*REVIEW_FACTS_COLUMNS, *FACTS_LINEAGE).unionByName(fresh_facts).checkpoint()
-    if not rewrite.isEmpty():
-        (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("posted_year").parquet(path))
+    (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("posted_year").parquet(path))
+    write_table(handled.unionByName(spark.read.parquet(applied)) if applied else handled, log)
     return read_review_facts(spark, path)
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators import cleaning
-from playlytics.sources.raw import RawTables, spread
+from playlytics.sources.raw import RawTables
 
 
 class Inputs:
@@ -28,12 +28,12 @@ class Inputs:
 
     @cached_property
     def items(self) -> DataFrame:
-        return cleaning.clean_items(spread(self.raw.user_libraries))[0]
+        return cleaning.clean_items(self.raw.user_libraries)[0]
 
     @cached_property
     def raw_reviews(self) -> DataFrame:
         """Raw review rows, spread over all cores: each carries text to score."""
-        return spread(self.raw.user_reviews)
+        return self.raw.user_reviews
 
     @cached_property
     def typed_reviews(self) -> DataFrame:

@@ -13,7 +13,7 @@ from playlytics.operators import cleaning
 from playlytics.operators import genres as G
 from playlytics.operators.ranking import argmax_by_group, top_k
 from playlytics.plans.inputs import Inputs
-from playlytics.session import table_path
+from playlytics.session import table_path, write_table
 
 
 def peak_year_for_genre_table(items: DataFrame, games: DataFrame, genre: str = "Adventure") -> DataFrame:
@@ -155,9 +155,8 @@ def top_player_all_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_year_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the genre × release-year table, partitioned by genre."""
     inp = Inputs(spark, data_dir)
-    path = table_path(spark, data_dir, "genre_year_playtime")
     table = genre_year_playtime_table(inp.items, inp.games)
-    table.write.mode("overwrite").partitionBy("genre").parquet(path)
+    path = write_table(table, table_path(spark, data_dir, "genre_year_playtime"), ["genre"])
     # The declared schema keeps genre text as text: folder names are never type-inferred.
     stored = spark.read.schema(table.schema).parquet(path)
     return stored.select("genre", "release_year", "playtime", "n_players", "n_games")
@@ -166,8 +165,7 @@ def genre_year_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_genre_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the player × genre profile table."""
     inp = Inputs(spark, data_dir)
-    path = table_path(spark, data_dir, "user_genre_playtime")
-    user_genre_playtime_table(inp.items, inp.games).write.mode("overwrite").parquet(path)
+    path = write_table(user_genre_playtime_table(inp.items, inp.games), table_path(spark, data_dir, "user_genre_playtime"))
     return spark.read.parquet(path)
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from playlytics.operators import cleaning, tfidf
 from playlytics.operators.ranking import top_k
 from playlytics.plans.catalog import canonical_games
 from playlytics.plans.inputs import Inputs
-from playlytics.session import table_path
+from playlytics.session import table_path, write_table
 
 K = 5
 
@@ -84,30 +84,43 @@ def similar_items_for_text_table(spark: SparkSession, games: DataFrame,
     return _with_titles(model, top_k(scores, K, [F.desc("score"), F.asc("id")]))
 
 
-def approx_neighbours(model: Model, k: int = K, max_distance: float = 1.0,
-                      bucket_length: float = 0.5, num_tables: int = 4) -> DataFrame:
-    """Approximate ``k`` nearest documents by random-projection hashing of the unit vectors.
+def _best_in_chunk(chunk: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best partners of each document among those of its chunk."""
+    terms, column = np.unique(np.concatenate(chunk["terms"].to_list()), return_inverse=True)
+    rows = np.zeros((len(chunk), len(terms)))
+    rows[np.repeat(np.arange(len(chunk)), chunk["terms"].map(len)), column] = np.concatenate(chunk["weights"].to_list())
+    ids, scores = chunk["id"].to_numpy(), np.round(rows @ rows.T, tfidf.SCORE_DECIMALS)
+    np.fill_diagonal(scores, -1)
+    best = np.array([np.lexsort((ids, -row))[:min(k, len(ids) - 1)] for row in scores], np.int64).reshape(len(ids), -1)
+    return pd.DataFrame({"id": np.repeat(ids, best.shape[1]), "similar_id": ids[best].reshape(-1),
+                         "score": np.take_along_axis(scores, best, 1).reshape(-1)})
 
-    For unit vectors the Euclidean distance d gives cosine 1 − d²/2, so pairs
-    within ``max_distance`` = 1 have cosine at least 0.5. Only games sharing a
-    hash bucket are compared, never all pairs.
+
+def approx_neighbours(model: Model, k: int = K, projections: int = 8, chunk_size: int = 128) -> DataFrame:
+    """Approximate ``k`` nearest documents of every document by several random projections.
+
+    Documents are put in order along each projection, and each order is cut into chunks of about equal
+    size, equal documents included. Documents of a chunk are compared with each other, so every document
+    gets ``k`` partners (all others, if fewer exist) and no chunk grows with the catalog.
     """
-    # Terms are numbered over the vocabulary, which is bounded by the catalog's tag and genre words.
-    index = model.idf.select("term", (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("ix"))
-    size = model.idf.agg(F.count(F.lit(1))).first()[0]
-    entries = model.vectors.join(index, "term").groupBy("id").agg(
-        F.map_from_entries(F.collect_list(F.struct("ix", "weight"))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(max(size, 1) - 1)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0.0)))
-    feats = entries.select("id", array_to_vector(dense).alias("features"))
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes",
-                                      bucketLength=bucket_length, numHashTables=num_tables, seed=7)
-    fitted = lsh.fit(feats)
-    pairs = fitted.approxSimilarityJoin(feats, feats, max_distance, distCol="dist").select(
-        F.col("datasetA.id").alias("id"), F.col("datasetB.id").alias("similar_id"), "dist")
-    pairs = pairs.where(F.col("id") != F.col("similar_id")).select(
-        "id", "similar_id", F.round(1 - F.col("dist") * F.col("dist") / 2, tfidf.SCORE_DECIMALS).alias("score"))
+    packed = model.vectors.groupBy("id").agg(F.collect_list(F.struct("term", "weight")).alias("v")).select(
+        "id", F.col("v.term").alias("terms"), F.col("v.weight").alias("weights"))
+    packed = model.doc_ids.select("id").distinct().join(packed, "id", "left").select(
+        "id", *[F.coalesce(F.col(c), F.array().cast(t)).alias(c) for c, t in (("terms", "array<string>"), ("weights", "array<double>"))])
+    sign = lambda term, n: F.when(F.pmod(F.xxhash64(term, n), F.lit(2)) == 0, 1.0).otherwise(-1.0)
+    placed = packed.withColumn("projection", F.explode(F.sequence(F.lit(1), F.lit(projections))))
+    signed = F.zip_with("terms", "weights", lambda t, w: w * sign(t, F.col("projection")))
+    # A trace of the id's hash keeps equal documents apart, so they spread over several chunks.
+    trace = F.pmod(F.xxhash64("id", "projection"), F.lit(1 << 20)) * 1e-12
+    placed = placed.withColumn("at", F.aggregate(signed, F.lit(0.0), lambda a, b: a + b) + trace)
+    chunks = max(1, model.doc_ids.count() // chunk_size)
+    cuts = placed.groupBy("projection").agg(F.percentile_approx("at", [n / chunks for n in range(1, chunks)] or [1.0], 100 * chunks).alias("cuts"))
+    chunk = F.size(F.filter("cuts", lambda c: c < F.col("at"))) if chunks > 1 else F.lit(0)
+    found = placed.join(F.broadcast(cuts), "projection").withColumn("chunk", chunk).select(
+        "projection", "chunk", "id", "terms", "weights").groupBy("projection", "chunk").applyInPandas(
+        lambda rows: _best_in_chunk(rows.drop(columns=["projection", "chunk"]), k), "id long, similar_id long, score double")
     w = Window.partitionBy("id").orderBy(F.desc("score"), F.asc("similar_id"))
-    return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
+    return found.distinct().withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
         "id", "rank", "similar_id", "score")
 
 
@@ -136,8 +149,7 @@ def similar_items_for_text(spark: SparkSession, data_dir: str, query: str = "spa
 def similar_items_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the five most similar games of every game."""
     model = Model(Inputs(spark, data_dir).games)
-    path = table_path(spark, data_dir, "similar_items")
-    tfidf.all_neighbours(model.vectors, model.doc_ids, K).write.mode("overwrite").parquet(path)
+    path = write_table(tfidf.all_neighbours(model.vectors, model.doc_ids, K), table_path(spark, data_dir, "similar_items"))
     return spark.read.parquet(path).select("id", "rank", "similar_id", "score")
 
 

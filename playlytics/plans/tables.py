@@ -2,9 +2,9 @@
 
 Every job writes its table (and the rows it set aside) under the session's
 output root and returns the table read back, so what a caller sees is what
-was stored. Writes replace earlier output through Spark's commit protocol: a
-stopped run leaves no partial files behind and a new run writes each table
-once.
+was stored. Every job has its own folder, and every run writes a new version
+there: a stopped run leaves no version that counts, and no run touches files
+that an earlier result still reads.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from playlytics.operators import cleaning
 from playlytics.plans.inputs import Inputs
-from playlytics.session import table_path
+from playlytics.session import new_version, table_path, write_table
 from playlytics.sources import files
 
 REVIEW_FACTS_COLUMNS = ["posted", "title", "sentiment_analysis", "recommend", "release_date", "posted_year"]
@@ -23,17 +23,9 @@ REVIEW_FACTS_COLUMNS = ["posted", "title", "sentiment_analysis", "recommend", "r
 FACTS_LINEAGE = ["src_file", "src_line_no"]
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def _store(spark: SparkSession, data_dir: str, name: str, clean: DataFrame,
            quarantine: DataFrame | None = None) -> DataFrame:
-    path = table_path(spark, data_dir, name)
-    write_table(clean, path)
+    path = write_table(clean, table_path(spark, data_dir, name))
     if quarantine is not None:
         write_table(quarantine, table_path(spark, data_dir, f"{name}_quarantine"))
     return spark.read.parquet(path).select(*clean.columns)
@@ -74,8 +66,8 @@ def review_facts_with_lineage(facts: DataFrame, src_file=None, src_line_no=None)
 
 def build_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the review × catalog table partitioned by posted year and return it."""
-    path = table_path(spark, data_dir, "review_facts")
-    write_table(review_facts_with_lineage(Inputs(spark, data_dir).facts), path, ["posted_year"])
+    path = write_table(review_facts_with_lineage(Inputs(spark, data_dir).facts),
+                       table_path(spark, data_dir, "review_facts"), ["posted_year"])
     return read_review_facts(spark, path)
 
 
@@ -106,8 +98,8 @@ def prepare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build games, items, reviews and review facts with their quarantines.
 
     Returns one row per table with the number of rows written, counted from
-    the stored files. Each table is written with overwrite, so running again
-    after a stop rewrites whole tables and never appends to a partial one.
+    the stored files. Running again after a stop writes new versions of all
+    tables and never appends to a partial one.
     """
     inp = Inputs(spark, data_dir)
     games, games_bad = cleaning.clean_games(inp.raw.game_catalog)
@@ -116,13 +108,12 @@ def prepare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for name, clean, bad in (("games", games, games_bad), ("items", items, items_bad),
                              ("reviews", reviews, reviews_bad)):
-        stored = _store(spark, data_dir, name, clean, bad)
+        stored = _store(spark, data_dir, f"prepared/{name}", clean, bad)
         counts.append((name, stored))
     stored_games = counts[0][1]
     stored_reviews = counts[2][1]
-    facts_path = table_path(spark, data_dir, "review_facts")
-    write_table(review_facts_with_lineage(cleaning.review_facts(stored_reviews, stored_games)),
-                facts_path, ["posted_year"])
+    facts_path = write_table(review_facts_with_lineage(cleaning.review_facts(stored_reviews, stored_games)),
+                             table_path(spark, data_dir, "prepared/review_facts"), ["posted_year"])
     counts.append(("review_facts", read_review_facts(spark, facts_path)))
     rows = [(name, df.count()) for name, df in counts]
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
@@ -132,7 +123,7 @@ def prepare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the review table as CSV with a header and return it read back."""
     reviews = Inputs(spark, data_dir).reviews
-    path = table_path(spark, data_dir, "export/reviews_csv")
+    path = new_version(table_path(spark, data_dir, "export/reviews_csv"))
     files.write_csv(reviews, path)
     return files.read_csv(spark, path, reviews.schema)
 
@@ -141,7 +132,7 @@ def export_games_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the game table as CSV, list columns as JSON text, and return it read back."""
     games = Inputs(spark, data_dir).games
     lists = ["genres", "tags"]
-    path = table_path(spark, data_dir, "export/games_csv")
+    path = new_version(table_path(spark, data_dir, "export/games_csv"))
     files.write_csv(games, path)
     text_schema = T.StructType([T.StructField(c, T.StringType() if c in lists else games.schema[c].dataType)
                                 for c in games.columns])

@@ -9,9 +9,12 @@ chosen under the output root only when the session names none.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.playlytics.output.dir"
 
@@ -45,15 +48,38 @@ def output_root(spark: SparkSession) -> str:
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder for table ``name`` derived from the input folder ``data_dir``.
+    """Folder for the stored table ``name`` of the input folder ``data_dir``.
 
-    Outputs of different input folders never mix: the last component of the
-    input folder names a sub-folder of the output root.
+    The whole input path counts, so outputs of two input folders never mix, whatever they are called.
     """
-    tag = os.path.basename(os.path.normpath(data_dir.replace("file:", ""))) or "data"
+    whole = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir.removeprefix("file:"))
+    tag = f"{os.path.basename(whole) or 'data'}-{hashlib.sha256(whole.encode()).hexdigest()[:12]}"
     return f"{output_root(spark)}/{tag}/{name}"
 
 
+def new_version(path: str) -> str:
+    """A fresh folder below ``path``; later versions sort after earlier ones."""
+    return f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a new version of a stored table and return its folder.
+
+    Earlier versions stay, so tables already returned can still be read. A version counts once its write
+    has been committed as a whole.
+    """
+    version = new_version(path)
+    df.write.partitionBy(*(partition_by or [])).parquet(version)
+    return version
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version of a stored table, if there is one."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, choosing one only if unset."""
     sc = spark.sparkContext

@@ -88,24 +88,6 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer tasks than cores.
-
-    A large table already scans in many splits and is returned unchanged; a
-    table stored as a few unsplittable files would otherwise run its costly
-    per-row work (such as review text scoring) in a few tasks.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 class RawTables:
     """Lazy accessors for the five raw tables of one input folder."""
 

@@ -1,15 +1,11 @@
-import os
 import tempfile
 
 import pytest
+from folders import data_root
 
 from playlytics.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -77,7 +77,12 @@ def test_approx_neighbours_are_real_similarities(spark, sf001):
     for r in approx[:200]:
         dot = sum(w * vec[r.similar_id].get(t, 0.0) for t, w in vec[r.id].items())
         assert r.score == pytest.approx(dot, abs=1e-5)
-        assert r.score >= 0.5 - 1e-6
+    games = {r.id for r in similarity.Model(similarity.Inputs(spark, sf001).games).doc_ids.collect()}
+    found = {}
+    for r in approx:
+        found.setdefault(r.id, set()).add(r.similar_id)
+    assert set(found) == games and len(games) > 5
+    assert all(len(partners) == 5 and game not in partners for game, partners in found.items())
 
 
 def test_recommend_classifier_reports_held_out_quality(spark, sf001):

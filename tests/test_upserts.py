@@ -84,3 +84,17 @@ def test_library_growth_by_fetch_day_brute_force(spark, odd):
         r = got[day]
         assert (r.n_lines, r.n_bad_lines, r.n_players, r.n_entries) == (
             e["lines"], e["bad"], len(e["players"]), e["entries"])
+
+
+def test_results_stay_readable_and_inputs_apart(spark, odd, sf001, tmp_path):
+    items = tables.clean_items(spark, odd)
+    count = items.count()
+    tables.prepare_tables(spark, odd)
+    tables.clean_items(spark, odd)
+    assert items.count() == count
+    # Another input folder of the same name, with fewer rows.
+    other = str(tmp_path / "odd")
+    spark.read.parquet(f"{odd}/user_libraries.parquet").limit(5).write.parquet(f"{other}/user_libraries.parquet")
+    spark.read.parquet(f"{odd}/literal_lines.parquet").limit(0).write.parquet(f"{other}/literal_lines.parquet")
+    merged = ingest.upsert_libraries_from_lines(spark, other)
+    assert merged.count() == tables.clean_items(spark, other).count() < count
