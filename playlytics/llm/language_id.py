@@ -143,7 +143,7 @@ def public_pieces(path: str | None = None) -> list[str]:
 
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    per_language: int = 400, words: int = 60_000, vocabulary: str | None = None) -> Pieces:
+                    per_language: int = 400, words: int = 30_000, vocabulary: str | None = None) -> Pieces:
     """Learn piece probabilities from a bounded sample: ``per_language`` texts of each language, chosen by
     a hash of the id, and their ``words`` commonest words. Repeated texts count once, null labels not at all."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")

@@ -69,9 +69,10 @@ def fit(indicators: np.ndarray, label: np.ndarray, penalty: float = 1.0, rounds:
         return QualityModel(np.zeros(indicators.shape[1]), 0.0, 0.0, float(np.log(share / (1 - share))))
     for_one, for_zero = 1 + indicators[positive].sum(0), 1 + indicators[~positive].sum(0)
     ratio = np.log(for_one / (positive.sum() + 2)) - np.log(for_zero / ((~positive).sum() + 2))
-    rows = np.hstack([indicators * ratio, np.ones((len(indicators), 1))]).astype(np.float32)
-    rows /= np.maximum(np.linalg.norm(ratio), 1e-9)
-    rows[:, -1] = 1
+    # One copy of the sample in single precision, its last column for the bias.
+    scale = ratio / max(float(np.linalg.norm(ratio)), 1e-9)
+    rows = np.ones((len(indicators), len(ratio) + 1), np.float32)
+    np.multiply(indicators, scale.astype(np.float32), out=rows[:, :-1])
     sign = np.where(positive, 1.0, -1.0)
     # Both classes weigh the same in total.
     most = penalty * np.where(positive, 0.5 / share, 0.5 / (1 - share))
@@ -92,11 +93,11 @@ def fit(indicators: np.ndarray, label: np.ndarray, penalty: float = 1.0, rounds:
         chance = 1 / (1 + np.exp(-np.clip(inputs @ curve, -30, 30)))
         spread = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 1e-3 * np.eye(2)
         curve += np.linalg.solve(spread, inputs.T @ (target - chance) - 1e-3 * curve)
-    return QualityModel(weights[:-1] * ratio / np.linalg.norm(ratio), float(weights[-1]), float(curve[0]), float(curve[1]))
+    return QualityModel(weights[:-1] * scale, float(weights[-1]), float(curve[0]), float(curve[1]))
 
 
 def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                  most_rows: int = 6000) -> QualityModel:
+                  most_rows: int = 4000) -> QualityModel:
     """Fit the classifier to at most ``most_rows`` labelled texts, chosen by a hash of the id.
 
     Rows with a null label are left out. Without any labelled row every text scores one half.
