@@ -4,32 +4,31 @@ A text is split into words by the tokenizer's own pattern. Each word new to a wo
 guess: the longest vocabulary entry at every position. A token sequence is the byte-pair encoding of a
 word exactly when every two neighbouring tokens, encoded on their own, stay those two tokens; all
 neighbours of a batch are tested at once, each distinct pair only once. Words with a failing pair, and
-only those, are merged step by step in rank order, many words at a time in one matrix.
+only those, are merged exactly, in rank order.
 """
 
 from __future__ import annotations
 
 import hashlib
-import heapq
 import json
 import os
 import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words remembered by a worker; beyond that its memory starts anew.
 REMEMBERED = 1_000_000
 BATCH_CHARS = 1 << 21
-LONG_WORD = 200
 # Marks the end of a word in vocabularies that have one; UTF-8 text never holds this byte.
 WORD_END = b"\xff"
-NO_RANK = np.int64(1 << 40)
 # White space as the Unicode property has it; Python's own class adds four control characters.
 SPACE = "\t-\r \x85\xa0  -     　"
 
@@ -50,9 +49,13 @@ def _byte_letters() -> dict[str, int]:
 
 
 class ByteBpe:
-    """A byte-level BPE tokenizer read from the text of its JSON file."""
+    """A byte-level BPE tokenizer read from the text of its JSON file.
 
-    def __init__(self, spec: str):
+    Without ``speculate`` new words are merged at once, for jobs that only need the ids.
+    """
+
+    def __init__(self, spec: str, speculate: bool = True):
+        self.speculate = speculate
         spec = json.loads(spec)
         model = spec["model"]
         suffix, letters = model.get("end_of_word_suffix") or "", _byte_letters()
@@ -73,11 +76,12 @@ class ByteBpe:
             self.bytes[i] = token.encode()
         self.added = added
         self.at_added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in merges], np.int64)
-        order = np.argsort(keys)
-        self.keys, self.ranks = keys[order], order.astype(np.int64)
-        self.merged = np.array([vocabulary[a + b] if not suffix or not a.endswith(suffix) else -1 for a, b in merges], np.int64)
+        made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if made != sorted(made):
+            raise ValueError("the vocabulary's ids do not follow the order of its merges")
+        # Ids are ranks, then; the end mark alone never stays, as its merges come first.
+        ranks = self.ids | ({WORD_END: vocabulary["ÿ"]} if suffix else {})
+        self.merge_word = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
         self.valid: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
         # Lengths of the vocabulary's entries by their first three bytes, longest first.
@@ -102,69 +106,9 @@ class ByteBpe:
         text = self._normal(text)
         return (self.plain_words if self.is_plain(text) else self.rare_words)(text)
 
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left * self.size + right
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.ranks[at], NO_RANK)
-
-    def _symbols(self, word: bytes) -> list[int]:
-        cut = len(word) - 2 if self.end and word.endswith(self.end) else len(word)
-        return [self.ids[word[k:k + 1]] for k in range(cut)] + ([self.ids[word[cut:]]] if cut < len(word) else [])
-
-    def _merge_long(self, word: bytes) -> list[int]:
-        """Exact merging of one long word with a heap of neighbouring pairs."""
-        token = self._symbols(word)
-        before, after = list(range(-1, len(token) - 1)), [*range(1, len(token)), -1]
-        ranks = self._rank(np.array(token[:-1]), np.array(token[1:])).tolist()
-        heap = [(r, k, token[k], token[k + 1]) for k, r in enumerate(ranks) if r < NO_RANK]
-        heapq.heapify(heap)
-        while heap:
-            rank, k, left, right = heapq.heappop(heap)
-            nxt = after[k]
-            if token[k] != left or nxt < 0 or token[nxt] != right:
-                continue
-            token[k], token[nxt], after[k] = int(self.merged[rank]), -1, after[nxt]
-            if after[k] >= 0:
-                before[after[k]] = k
-            for a, b in ((before[k], k), (k, after[k])):
-                if a >= 0 and b >= 0 and (r := int(self._rank(np.array([token[a]]), np.array([token[b]]))[0])) < NO_RANK:
-                    heapq.heappush(heap, (r, a, token[a], token[b]))
-        return [t for t in token if t >= 0]
-
     def merge(self, words: list[bytes]) -> list[list[int]]:
         """Exact encodings: apply the merge of lowest rank, leftmost first, until none is left."""
-        out: list[list[int]] = [[] for _ in words]
-        by_length: dict[int, list[int]] = {}
-        for k, word in enumerate(words):
-            if len(word) > LONG_WORD:
-                out[k] = self._merge_long(word)
-            elif word:
-                by_length.setdefault(len(word) - word.endswith(self.end or b"-" * LONG_WORD), []).append(k)
-        for members in by_length.values():
-            who = np.array(members)
-            token = np.array([self._symbols(words[k]) for k in members], np.int64)
-            rank = self._rank(token[:, :-1], token[:, 1:])
-            while len(who):
-                best = rank.argmin(1) if rank.shape[1] else np.zeros(len(who), np.int64)
-                low = rank[np.arange(len(who)), best] if rank.shape[1] else np.full(len(who), NO_RANK)
-                done = low == NO_RANK
-                for k, row in zip(who[done].tolist(), token[done].tolist()):
-                    out[k] = [t for t in row if t >= 0]
-                who, token, rank, best, low = who[~done], token[~done], rank[~done], best[~done], low[~done]
-                if not len(who):
-                    break
-                rows = np.arange(len(who))
-                # Close the gap that the merged pair leaves, then rank its two new neighbourhoods.
-                column = np.arange(token.shape[1] - 1)
-                token[rows, best] = self.merged[low]
-                token = np.take_along_axis(token, column + (column > best[:, None]), 1)
-                column = column[:-1]
-                rank = np.take_along_axis(rank, column + (column >= best[:, None]), 1)
-                for at in (best - 1, best):
-                    here = (at >= 0) & (at < rank.shape[1])
-                    r, c = rows[here], at[here]
-                    rank[r, c] = self._rank(token[r, c], token[r, c + 1])
-        return out
+        return [self.merge_word(word) for word in words]
 
     def _guess(self, word: bytes) -> list[int]:
         """The longest vocabulary entry at each position."""
@@ -226,8 +170,11 @@ class ByteBpe:
             self.known.clear()
         known = self.known
         new = list(set().union(*(words for parts in split for words in parts[::2])).difference(known))
-        for word, ids in zip(new, self.encode_words([w.encode() + self.end for w in new]) if new else ()):
-            known[word] = np.array(ids, "<u4").tobytes()
+        if new:
+            found = (self.encode_words if self.speculate else self.merge)([w.encode() + self.end for w in new])
+            ids = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+            ends = [4 * n for n in accumulate(map(len, found), initial=0)]
+            known.update((word, ids[a:b]) for word, a, b in zip(new, ends, ends[1:]))
         for parts in split:
             yield b"".join(b"".join(map(known.__getitem__, words)) if k % 2 == 0
                            else self.added[words[0]].to_bytes(4, "little") for k, words in enumerate(parts))
@@ -241,15 +188,15 @@ class ByteBpe:
 _loaded: dict[str, ByteBpe] = {}
 
 
-def shared_tokenizer(df: DataFrame, path: str) -> Callable[[], ByteBpe]:
+def shared_tokenizer(df: DataFrame, path: str, speculate: bool = True) -> Callable[[], ByteBpe]:
     """Read a tokenizer file once and hand it to the workers, which keep it between tasks."""
     with open(path, encoding="utf-8") as file:
         spec = file.read()
-    key, sent = hashlib.sha256(spec.encode()).hexdigest(), df.sparkSession.sparkContext.broadcast(spec)
+    key, sent = f"{hashlib.sha256(spec.encode()).hexdigest()} {speculate}", df.sparkSession.sparkContext.broadcast(spec)
 
     def load() -> ByteBpe:
         if key not in _loaded:
-            _loaded[key] = ByteBpe(sent.value)
+            _loaded[key] = ByteBpe(sent.value, speculate)
         return _loaded[key]
     return load
 

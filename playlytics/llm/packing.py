@@ -100,7 +100,7 @@ def pack_texts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc
     repeated rows are packed each; no rows give no rows. Each task packs its own rows, so sequences
     never span tasks and a repeated task gives the same sequences.
     """
-    load = shared_tokenizer(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    load = shared_tokenizer(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), speculate=False)
     end = end_id.to_bytes(4, "little")
     columns = ["id", *(part.split()[0] for part in PIECES.split(", "))]
 
