@@ -9,6 +9,7 @@ from playlytics.functions.numbers import price_number
 from playlytics.functions.text import feature_text
 from playlytics.operators import cleaning
 from playlytics.plans.inputs import Inputs
+from playlytics.sources.files import list_text
 
 GAME_COLUMNS = ["id", "title", "genres", "tags", "release_date", "price", "developer"]
 
@@ -52,6 +53,11 @@ def genre_frequency_table(games: DataFrame, min_count: int = 1000) -> DataFrame:
     return counts.where(F.col("n_games") >= min_count)
 
 
+def plain_genre_text_table(exported: DataFrame) -> DataFrame:
+    """Exported games with their list-shaped genre text (``['Action', 'Indie']``) as ``Action, Indie``."""
+    return exported.select("id", "title", list_text(F.col("genres")).alias("genres"))
+
+
 def genre_frequency_from_text_table(games: DataFrame) -> DataFrame:
     """Genre counts from the comma-joined text form of the lists.
 

@@ -220,12 +220,17 @@ FROM rows GROUP BY item_id
 """
 
 
+# Standard deviations on each side of a 95 % confidence interval.
+CONFIDENCE = 1.96
+
+
 def top_helpful_reviews_table(reviews: DataFrame, k: int = 3) -> DataFrame:
     """Per reviewed game, the ``k`` reviews readers found most helpful.
 
-    Only reviews rated by at least one reader count. Order: helpful share
-    (helpful / rated) descending, then more ratings, then user_id and review text
-    ascending (null text first). Review elements whose item id (spaces ignored) is
+    Only reviews rated by at least one reader count. Order: the lower end of the
+    95 % confidence interval of the helpful share (Wilson's, to nine decimals)
+    descending, so 990 of 1,000 comes before 1 of 1; then more ratings, then
+    user_id and review text ascending (null text first). Review elements whose item id (spaces ignored) is
     a number count, as in ``review_helpfulness_table``.
     """
     flat = flatten_reviews(reviews)
@@ -237,7 +242,9 @@ def top_helpful_reviews_table(reviews: DataFrame, k: int = 3) -> DataFrame:
         _count_of(helpful, HELPFUL_PATTERN, 2).alias("n_rated"),
     ).where(F.col("n_rated") > 0)
     rows = rows.withColumn("helpful_share", F.col("n_helpful") / F.col("n_rated"))
-    order = [F.desc("helpful_share"), F.desc("n_rated"), F.asc("user_id"), F.asc_nulls_first("review")]
+    share, n, z2 = F.col("helpful_share"), F.col("n_rated"), F.lit(CONFIDENCE ** 2)
+    low = (share + z2 / (2 * n) - CONFIDENCE * F.sqrt((share * (1 - share) + z2 / (4 * n)) / n)) / (1 + z2 / n)
+    order = [F.desc(F.round(low, 9)), F.desc("n_rated"), F.asc("user_id"), F.asc_nulls_first("review")]
     ranked = top_k_per_group(rows, ["item_id"], k, order)
     return ranked.select("item_id", "rank", "user_id", "n_helpful", "n_rated", "helpful_share", "review")
 
@@ -257,9 +264,12 @@ rows AS (
          THEN TRY_CAST(replace(regexp_extract(helpful, '{_HELPFUL_SQL_PATTERN}', 2), ',', '') AS BIGINT) END AS n_rated
   FROM e
   WHERE regexp_full_match(trim(raw_id), '[0-9]+') AND TRY_CAST(trim(raw_id) AS BIGINT) IS NOT NULL),
-rated AS (SELECT *, n_helpful / n_rated AS helpful_share FROM rows WHERE n_rated > 0)
-SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY helpful_share DESC, n_rated DESC, user_id,
+rated AS (SELECT *, n_helpful / n_rated AS helpful_share FROM rows WHERE n_rated > 0),
+bounded AS (SELECT *, round((helpful_share + {CONFIDENCE ** 2} / (2 * n_rated) - {CONFIDENCE}::DOUBLE * sqrt(
+  (helpful_share * (1 - helpful_share) + {CONFIDENCE ** 2} / (4 * n_rated)) / n_rated)) / (1 + {CONFIDENCE ** 2} / n_rated), 9) AS low
+  FROM rated)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY low DESC, n_rated DESC, user_id,
                                         review NULLS FIRST) AS INT) AS rank,
        user_id, n_helpful, n_rated, helpful_share, review
-FROM rated QUALIFY rank <= 3
+FROM bounded QUALIFY rank <= 3
 """

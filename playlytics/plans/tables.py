@@ -37,6 +37,12 @@ def clean_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, data_dir, "games", games, bad)
 
 
+def games_from_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Write the typed games table of a catalog dump in JSON lines (bad ids quarantined) and return it."""
+    games, bad = cleaning.clean_games(files.read_json_lines(spark, path))
+    return _store(spark, path, "games_from_json_lines", games, bad)
+
+
 def clean_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the playtime table (bad item ids quarantined) and return it."""
     items, bad = cleaning.clean_items(Inputs(spark, data_dir).raw.user_libraries)

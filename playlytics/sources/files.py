@@ -28,10 +28,15 @@ CSV_OPTIONS = {
 }
 
 
+# Everything up to the next bare NaN; quoted text is passed over as a whole.
+BARE_NAN = r'\G((?:[^"N]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|N(?!aN))*+)NaN'
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = GAME_CATALOG) -> DataFrame:
-    """Newline-delimited JSON with a declared schema; bare NaN reads as a null value."""
-    return spark.read.schema(schema).option("allowNonNumericNumbers", "true").option(
-        "mode", "PERMISSIVE").json(path)
+    """Newline-delimited JSON with a declared schema; a bare NaN is null, a quoted one is text."""
+    line = F.regexp_replace("value", BARE_NAN, "$1null")
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return lines.select(F.from_json(line, schema).alias("record")).select("record.*")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -52,7 +57,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 def list_text(col: Column) -> Column:
     """List-shaped text (``['a', 'b']`` or ``["a", "b"]``) as ``a, b``; other text unchanged.
 
-    Single-quoted lists parse because the JSON reader accepts single quotes.
+    The JSON reader takes single-quoted lists too, and any character after a backslash.
     """
-    parsed = F.from_json(col, T.ArrayType(T.StringType()), {"allowSingleQuotes": "true"})
+    parsed = F.from_json(col, T.ArrayType(T.StringType()), {
+        "allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"})
     return F.coalesce(F.array_join(parsed, ", "), col)

@@ -96,6 +96,7 @@ def test_user_item_recommendations_skip_owned_games(spark, sf001):
     recs = models.user_item_recommendations(spark, sf001)
     owned = tables.clean_items(spark, sf001).select("user_id", "item_id")
     assert recs.join(owned, ["user_id", "item_id"], "left_semi").count() == 0
+    assert recs.join(tables.clean_games(spark, sf001), F.col("item_id") == F.col("id"), "left_anti").count() == 0
     ranks = recs.groupBy("user_id").agg(F.max("rank").alias("m"), F.count(F.lit(1)).alias("c"))
     assert ranks.where(F.col("m") != F.col("c")).count() == 0
 

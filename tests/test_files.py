@@ -12,6 +12,7 @@ def test_json_lines_with_nan(spark, tmp_path):
     lines = [
         json.dumps({"id": "10", "title": "A", "genres": ["Action"], "price": "4.99"}),
         '{"id": "11", "title": "B", "genres": NaN, "price": "Free"}',
+        '{"id": NaN, "title": "NaN \\" NaN, N", "genres": ["NaN", null], "price": NaN}',
     ]
     path = tmp_path / "catalog.json"
     path.write_text("\n".join(lines) + "\n")
@@ -19,12 +20,13 @@ def test_json_lines_with_nan(spark, tmp_path):
     assert rows["10"].genres == ["Action"]
     assert rows["11"].genres is None
     assert rows["11"].price == "Free"
+    assert (rows[None].title, rows[None].genres, rows[None].price) == ('NaN " NaN, N', ["NaN", None], None)
 
 
 def test_list_text(spark):
-    df = spark.createDataFrame([("['Action', 'Indie']",), ('["Co-op"]',), ("Action",), (None,)], "t string")
+    df = spark.createDataFrame([("['Action', 'Indie']",), ('["Co-op"]',), ("Action",), (None,), (r"['It\'s', 'a, \\']",), ("[]",)], "t string")
     got = [r[0] for r in df.select(files.list_text(F.col("t"))).collect()]
-    assert got == ["Action, Indie", "Co-op", "Action", None]
+    assert got == ["Action, Indie", "Co-op", "Action", None, "It's, a, \\", ""]
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
