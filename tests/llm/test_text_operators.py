@@ -125,3 +125,39 @@ def test_license_phrases_and_suppression(spark):
     assert [(s.label, s.word) for s in found[2].starts] == [("mit", 1), ("mit", 3)]
     assert [(d.label, d.priority) for d in found[3].detections] == [("apache-2.0", 3)]
     assert not found[4].starts and not found[4].detections
+
+
+def test_licenses_by_identifier_name_and_wording(spark):
+    expected = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause", "SPDX-License-Identifier: GPL-3.0-only": "gpl-3.0",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache-2.0,mit", "SPDX-License-Identifier: MIT-0": "mit-0",
+        "SPDX-License-Identifier: BSL-1.0": "boost-1.0", "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa-4.0",
+        "Apache-2.0": "apache-2.0", "BSD-3-Clause": "bsd-3-clause", "GPLv2": "gpl-2.0", "Licensed under MIT.": "mit",
+        "CC-BY-SA-4.0": "cc-by-sa-4.0", "CC-BY 4.0": "cc-by-4.0", "in the public\ndomain": "public-domain",
+        "Creative\nCommons": "creative-commons", "CC BY-NC": "cc-by-nc",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": "boost-1.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": "ofl-1.1",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Neither the name of the firm nor the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+        "All advertising materials mentioning features or use of this software must": "bsd-4-clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided": "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": "0bsd",
+        "In no event will the authors be held liable for any damages arising from the use of this software.": "zlib",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is": "apache-2.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3": "gpl-3.0",
+        "The licenses for most software are designed to take away your freedom to share": "gpl-2.0",
+        "The licenses for most software and other practical works are designed to take away your freedom": "gpl-3.0",
+        "Covered Software is provided under this License on an \"as is\" basis": "mpl-2.0",
+        "The accompanying program is provided under the terms of this Eclipse Public License": "epl-2.0",
+        "The intent of this document is to state the conditions under which a Package may be copied": "artistic-1.0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "You just DO WHAT THE FUCK YOU WANT TO.": "wtfpl", "PSF is making Python available to Licensee": "python-2.0",
+        "has dedicated the work to the public domain by waiving all of his or her rights": "cc0-1.0",
+        "Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee": "postgresql",
+        "Er kam mit dem Zug; permit a database in general.": "",
+    }
+    found = licenses.scan_licenses(documents(spark, list(expected))).orderBy("doc_id").collect()
+    labels = [",".join(sorted({d.label for d in r.detections})) for r in found]
+    assert dict(zip(expected, labels)) == expected
