@@ -24,6 +24,8 @@ KEY_BITS = 22
 KEY_STEP = np.uint64(0x9E3779B97F4A7C15)
 LONGEST = 40
 WORDS_AT_ONCE = 20_000
+# Words times languages that are learned from at once.
+CELLS_AT_ONCE = 40_000
 SMOOTHING = 0.05
 REMEMBERED = 600_000
 BATCH_CHARS = 1 << 21
@@ -94,24 +96,35 @@ class Pieces:
                 reach[place, :, k] = np.bincount(word, flow[:, k], words)
         return reach
 
-    def learn(self, words: list[str], counts: np.ndarray) -> None:
-        """Expectation maximisation from word counts per language."""
-        words = ["▁" + word for word in words]
-        steps, size, every = self.lattice(words), np.array(list(map(len, words))), np.arange(len(words))
+    def learn(self, words: list[str], word: np.ndarray, language: np.ndarray, count: np.ndarray) -> None:
+        """Expectation maximisation from counts: which word (ascending), in which language, how often.
+
+        Words are taken in blocks, so memory does not grow with their number.
+        """
+        size = max(1, CELLS_AT_ONCE // len(self.languages))
         for _ in range(ROUNDS):
-            reach = self.forward(steps, len(words))
-            back = np.zeros_like(reach)
-            back[size, every] = counts / np.maximum(reach[size, every], 1e-300)
             expected = np.full(self.chance.shape, SMOOTHING)
-            for place in range(len(steps), 0, -1):
-                origin, word, piece = steps[place - 1]
-                flow = self.chance[piece] * back[place, word]
-                used, cell = reach[origin, word] * flow, origin.astype(np.int64) * len(words) + word
-                for k in range(len(self.languages)):
-                    expected[:, k] += np.bincount(piece, used[:, k], len(expected))
-                    np.add.at(back.reshape(-1, len(self.languages))[:, k], cell, flow[:, k])
+            for first in range(0, len(words), size):
+                here = slice(*np.searchsorted(word, (first, first + size)))
+                counts = np.zeros((len(words[first:first + size]), len(self.languages)))
+                counts[word[here] - first, language[here]] = count[here]
+                self._expect(["▁" + w for w in words[first:first + size]], counts, expected)
             self.chance = expected / expected.sum(0)
 
+    def _expect(self, words: list[str], counts: np.ndarray, expected: np.ndarray) -> None:
+        """Add to ``expected`` how often each piece is used in the words, over all segmentations."""
+        steps = self.lattice(words)
+        reach = self.forward(steps, len(words))
+        back, end = np.zeros_like(reach), (list(map(len, words)), np.arange(len(words)))
+        back[end] = counts / np.maximum(reach[end], 1e-300)
+        for place in range(len(steps), 0, -1):
+            origin, word, piece = steps[place - 1]
+            flow = self.chance[piece] * back[place, word]
+            used, cell = reach[origin, word] * flow, origin.astype(np.int64) * len(words) + word
+            for k in range(len(self.languages)):
+                expected[:, k] += np.bincount(piece, used[:, k], len(expected))
+                np.add.at(back.reshape(-1, len(self.languages))[:, k], cell, flow[:, k])
+
     def _log_chance(self, words: list[str]) -> np.ndarray:
         reach = self.forward(self.lattice(words), len(words))
         return np.log(np.maximum(reach[list(map(len, words)), np.arange(len(words))], 1e-300))
@@ -143,21 +156,24 @@ def public_pieces(path: str | None = None) -> list[str]:
 
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    per_language: int = 400, words: int = 30_000, vocabulary: str | None = None) -> Pieces:
+                    per_language: int = 400, words: int = 60_000, vocabulary: str | None = None) -> Pieces:
     """Learn piece probabilities from a bounded sample: ``per_language`` texts of each language, chosen by
-    a hash of the id, and their ``words`` commonest words. Repeated texts count once, null labels not at all."""
+    a hash of the id, and the ``words`` commonest words of each, so that every labelled language with a word
+    is learned. Repeated texts count once, null labels not at all."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = rows.select("id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     texts = rows.select("id", "text").join(F.broadcast(chosen.select("id", "lang")), "id").dropDuplicates(["lang", "text"])
     found = texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
-    counted = found.groupBy("word", "lang").count().orderBy(F.desc("count"), "word", "lang").limit(words).toPandas()
+    commonest = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    counted = found.groupBy("word", "lang").count().withColumn("place", F.row_number().over(commonest)).where(
+        F.col("place") <= words).select(F.substring("word", 1, LONGEST - 1).alias("word"), "lang", "count").toPandas()
+    counted = counted.groupby(["word", "lang"], as_index=False)["count"].sum()
     languages = sorted(counted["lang"].unique())
     model = Pieces(public_pieces(vocabulary), languages)
     if languages:
-        table = counted.assign(word=counted["word"].str[:LONGEST - 1]).pivot_table(
-            index="word", columns="lang", values="count", aggfunc="sum", fill_value=0)[languages]
-        model.learn(table.index.tolist(), table.to_numpy(np.float64))
+        word, distinct = pd.factorize(counted["word"])
+        model.learn(list(distinct), word, np.searchsorted(languages, counted["lang"].tolist()), counted["count"].to_numpy(np.float64))
     return model
 
 

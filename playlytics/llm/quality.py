@@ -61,6 +61,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin.astype(np.float64) + self.shift, -30, 30)))
 
 
+def _sums(indicators: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each row's sum of the weights of its indicators, a few rows at a time."""
+    return np.concatenate([indicators[k:k + 256] @ weights for k in range(0, len(indicators), 256)])
+
+
 def fit(indicators: np.ndarray, label: np.ndarray, penalty: float = 1.0, rounds: int = 20, seed: int = 7) -> QualityModel:
     """Fit the model to rows of indicators and labels 0 or 1; with one class only, score its share."""
     positive = label == 1
@@ -69,23 +74,23 @@ def fit(indicators: np.ndarray, label: np.ndarray, penalty: float = 1.0, rounds:
         return QualityModel(np.zeros(indicators.shape[1]), 0.0, 0.0, float(np.log(share / (1 - share))))
     for_one, for_zero = 1 + indicators[positive].sum(0), 1 + indicators[~positive].sum(0)
     ratio = np.log(for_one / (positive.sum() + 2)) - np.log(for_zero / ((~positive).sum() + 2))
-    # One copy of the sample in single precision, its last column for the bias.
+    # The scaled sample is never built: each step reads one row's indicators, and weights hold their scale.
     scale = ratio / max(float(np.linalg.norm(ratio)), 1e-9)
-    rows = np.ones((len(indicators), len(ratio) + 1), np.float32)
-    np.multiply(indicators, scale.astype(np.float32), out=rows[:, :-1])
+    square, weights, bias = scale ** 2, np.zeros(len(ratio)), 0.0
     sign = np.where(positive, 1.0, -1.0)
     # Both classes weigh the same in total.
     most = penalty * np.where(positive, 0.5 / share, 0.5 / (1 - share))
-    length = np.einsum("ij,ij->i", rows, rows)
-    dual, weights = np.zeros(len(rows)), np.zeros(rows.shape[1], np.float32)
+    length, dual = _sums(indicators, square) + 1, np.zeros(len(indicators))
     random = np.random.default_rng(seed)
     for _ in range(rounds):
-        for k in random.permutation(len(rows)):
-            step = min(max(dual[k] + (1 - sign[k] * float(rows[k] @ weights)) / length[k], 0.0), most[k]) - dual[k]
+        for k in random.permutation(len(indicators)):
+            held = np.flatnonzero(indicators[k])
+            step = min(max(dual[k] + (1 - sign[k] * (weights[held].sum() + bias)) / length[k], 0.0), most[k]) - dual[k]
             if step:
                 dual[k] += step
-                weights += np.float32(step * sign[k]) * rows[k]
-    margin = (rows @ weights).astype(np.float64)
+                weights[held] += step * sign[k] * square[held]
+                bias += step * sign[k]
+    margin = _sums(indicators, weights) + bias
     # Newton steps for the logistic curve, with the class counts as softened targets.
     target = np.where(positive, 1 - 1 / (positive.sum() + 2), 1 / ((~positive).sum() + 2))
     curve, inputs = np.zeros(2), np.column_stack([margin, np.ones(len(margin))])
@@ -93,11 +98,11 @@ def fit(indicators: np.ndarray, label: np.ndarray, penalty: float = 1.0, rounds:
         chance = 1 / (1 + np.exp(-np.clip(inputs @ curve, -30, 30)))
         spread = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 1e-3 * np.eye(2)
         curve += np.linalg.solve(spread, inputs.T @ (target - chance) - 1e-3 * curve)
-    return QualityModel(weights[:-1] * scale, float(weights[-1]), float(curve[0]), float(curve[1]))
+    return QualityModel(weights, float(bias), float(curve[0]), float(curve[1]))
 
 
 def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                  most_rows: int = 4000) -> QualityModel:
+                  most_rows: int = 6000) -> QualityModel:
     """Fit the classifier to at most ``most_rows`` labelled texts, chosen by a hash of the id.
 
     Rows with a null label are left out. Without any labelled row every text scores one half.
@@ -115,7 +120,7 @@ def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = rows.join(F.broadcast(chosen), "id").mapInPandas(run, f"id {kind}, label int, bits binary").toPandas()
     found = found.sort_values(["id", "label", "bits"])
     bits = np.frombuffer(b"".join(found["bits"]), np.uint8).reshape(len(found), -1) if len(found) else np.zeros((0, 1 << (FEATURE_BITS - 3)), np.uint8)
-    return fit(np.unpackbits(bits, axis=1).astype(bool), found["label"].to_numpy(np.int64))
+    return fit(np.unpackbits(bits, axis=1).view(bool), found["label"].to_numpy(np.int64))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -161,3 +161,20 @@ def test_licenses_by_identifier_name_and_wording(spark):
     found = licenses.scan_licenses(documents(spark, list(expected))).orderBy("doc_id").collect()
     labels = [",".join(sorted({d.label for d in r.detections})) for r in found]
     assert dict(zip(expected, labels)) == expected
+
+
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    rows = [(k, f"the cat and the dog see the house number{chr(97 + k)}", "en") for k in range(20)] + [(90, "koira juoksee metsään", "fi")]
+    model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), words=5)
+    found = language_id.identify(documents(spark, ["koira juoksee", "the dog and the cat"]), model).orderBy("doc_id").collect()
+    assert model.languages == ["en", "fi"] and [r.lang_pred for r in found] == ["fi", "en"]
+
+
+def test_learning_in_blocks_changes_nothing(monkeypatch):
+    words, chances = ["ab", "abb", "b", "ba"], []
+    for cells in (2, 100):
+        monkeypatch.setattr(language_id, "CELLS_AT_ONCE", cells)
+        model = language_id.Pieces(["▁", "▁a", "a", "b", "ab", "▁ab"], ["x", "y"])
+        model.learn(words, np.array([0, 0, 1, 2, 3]), np.array([0, 1, 0, 1, 1]), np.array([3.0, 1, 2, 5, 1]))
+        chances.append(model.chance)
+    assert np.allclose(*chances)
