@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlytics.session import ensure_checkpoint_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLOCKED = "label:block"
 # Rule and verdict; a rule is a host, which covers its subdomains, and the beginning of a path.
@@ -35,12 +37,12 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, url_col: str = "url", blocked_col: str = "blocked", min_support: float = 0.002,
-               min_confidence: float = 0.6, most_rules: int = 1000) -> list[list[str]]:
+               min_confidence: float = 0.6) -> list[list[str]]:
     """Token combinations that mark a URL as blocked, mined with FP-growth.
 
     ``blocked`` says whether a URL is bad; rows with a null in either column are left out. A rule needs
     ``min_support`` (share of all labelled URLs) and ``min_confidence``; rules implied by a shorter one go.
-    Each rule comes with its rarest token first. The ``most_rules`` most confident are kept.
+    Each rule comes with its rarest token first.
     """
     rows = labelled.where(F.col(url_col).isNotNull() & F.col(blocked_col).isNotNull())
     items = rows.select(F.when(F.col(blocked_col), F.array_append(url_tokens(F.col(url_col)), F.lit(BLOCKED)))
@@ -48,13 +50,15 @@ def mine_rules(labelled: DataFrame, url_col: str = "url", blocked_col: str = "bl
     if items.isEmpty():
         return []
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED)))
-    found = rules.orderBy(F.desc("confidence"), F.size("antecedent"), "antecedent").limit(most_rules).collect()
-    often = {r["items"][0]: r["freq"] for r in model.freqItemsets.where(F.size("items") == 1).collect()} if found else {}
+    ensure_checkpoint_dir(labelled.sparkSession)
+    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select("antecedent").checkpoint()
+    sizes = [r[0] for r in rules.select(F.size("antecedent").alias("size")).distinct().orderBy("size").collect()]
+    often = {r["items"][0]: r["freq"] for r in model.freqItemsets.where(F.size("items") == 1).collect()} if sizes else {}
     kept: list[list[str]] = []
-    for rule in sorted((r["antecedent"] for r in found), key=lambda r: (len(r), sorted(r))):
-        if not any(set(k) <= set(rule) for k in kept):
-            kept.append(sorted(rule, key=lambda t: (often[t], t)))
+    # Short rules first: a longer one that holds a kept rule never leaves the executors.
+    for size in sizes:
+        found = rules.where((F.size("antecedent") == size) & ~matches_rules(F.col("antecedent"), kept)).collect()
+        kept += [sorted(rule, key=lambda t: (often[t], t)) for rule in sorted(sorted(r["antecedent"]) for r in found)]
     return kept
 
 

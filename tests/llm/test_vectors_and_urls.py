@@ -55,3 +55,10 @@ def test_url_rules(spark):
     assert found == [("www.example.com/en/", "allow"), ("example.com/en/", "block"), ("net/es/", "block"), ("com/", "allow"),
                      (None, "allow"), (None, "allow"), (None, "allow"), (None, "block")]
     assert url_rules.mine_rules(labelled.limit(0)) == []
+
+
+def test_one_blocked_section_leaves_room_for_other_rules(spark):
+    section = [(f"http://a.b.c.d.e/f/g/h/i/j/{k}", True) for k in range(40)]
+    other = [(f"http://shop/{part}/{k}", part == "win" and k % 5 > 0) for k in range(50) for part in ("win", "help")]
+    mined = url_rules.mine_rules(spark.createDataFrame(section + other, "url string, blocked boolean"))
+    assert mined == [[f"host:{t}"] for t in "abcde"] + [[f"path:{t}"] for t in "fghij"] + [["path:win"]]
