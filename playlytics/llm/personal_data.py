@@ -1,7 +1,8 @@
 """Personal data in texts: exact patterns, and a character-level tagger for what they miss.
 
 The tagger is a bidirectional LSTM over characters whose scores feed a conditional random field. It is
-trained in numpy from labelled spans. A long text is read in overlapping windows; where windows overlap,
+trained in numpy from labelled spans: what the patterns find, and made-up data in forms that they do not
+know, such as national phone numbers and spelled-out e-mail addresses, put into the texts. A long text is read in overlapping windows; where windows overlap,
 their scores are averaged, and one best path is decoded over each whole stretch.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,12 @@ _ip = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _card = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _marks = re.compile(r"[0-9@]")
+# Signs and words of an address that is written out, such as "jane (at) example dot com".
+_spelled = re.compile(r"(?<![A-Za-z])(?:at|dot|AT|DOT)(?![A-Za-z])")
+# What every tagged span holds.
+_hints = re.compile(r"[0-9@]|(?<![A-Za-z])(?:dot|DOT)(?![A-Za-z])|[\[({] ?(?:at|AT) ?[\])}]|(?<= )(?:at|AT)(?= [A-Za-z0-9-]+\.[A-Za-z])")
+# Runs of digits and written-out addresses that may be personal data though no pattern takes them.
+_doubtful = re.compile(r"(?:[0-9][ ().\[\]/_-]{0,3}){9}|(?<![A-Za-z])(?:dot|DOT)(?![A-Za-z])|[\[({ ](?:at|AT|@)[\])} ] ?[A-Za-z0-9-]+ ?\.")
 
 
 def _luhn(digits: str) -> bool:
@@ -60,7 +68,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 SIGNS = " \n@.+-()_%:/=\"',"
-CLASSES = len(SIGNS) + 5
+CLASSES = len(SIGNS) + 5  # the signs, digits, capitals, letters, written-out signs, others
 TAGS = 1 + 2 * len(KINDS)
 
 
@@ -70,7 +78,10 @@ def _classes(text: str) -> np.ndarray:
     table[48:58], table[65:91], table[97:123] = len(SIGNS), len(SIGNS) + 1, len(SIGNS) + 2
     for k, sign in enumerate(SIGNS):
         table[ord(sign)] = k
-    return table[np.minimum(codes, 128)]
+    classes = table[np.minimum(codes, 128)]
+    for match in _spelled.finditer(text):
+        classes[match.start():match.end()] = len(SIGNS) + 3
+    return classes
 
 
 def _tags(spans: list[Span], size: int) -> np.ndarray:
@@ -147,7 +158,7 @@ class Tagger:
                 state, cell = gates @ self.p["again" + side].T, cell * f
         return {k: v / rows for k, v in grads.items()}
 
-    def train(self, signs: np.ndarray, tags: np.ndarray, steps: int = 250, rows: int = 48, rate: float = 0.02, seed: int = 4) -> None:
+    def train(self, signs: np.ndarray, tags: np.ndarray, steps: int = 400, rows: int = 48, rate: float = 0.02, seed: int = 4) -> None:
         """Adam on the negative log likelihood of the tag paths of windows."""
         random = np.random.default_rng(seed)
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
@@ -171,10 +182,10 @@ class Tagger:
         return np.array(tags[::-1])
 
     def spans(self, texts: list[str]) -> list[list[Span]]:
-        """Tagged spans of each text. All spans hold a digit or an ``@``, so windows without one are not read."""
+        """Tagged spans of each text. Windows without a digit, an ``@`` or a written-out sign are not read."""
         places: list[tuple[int, int]] = []
         for k, text in enumerate(texts):
-            near = {max(0, m.start() // STEP - d) for m in _marks.finditer(text) for d in (0, 1)}
+            near = {max(0, m.start() // STEP - d) for m in _hints.finditer(text) for d in (0, 1)}
             places += [(k, STEP * w) for w in sorted(near)]
         found: list[list[Span]] = [[] for _ in texts]
         if not places:
@@ -200,7 +211,7 @@ class Tagger:
                     kind, end = (tags[at] - 1) // 2, at + 1
                     while end < size and tags[end] == 2 + 2 * kind:
                         end += 1
-                    if _marks.search(texts[k], first + at, first + end):
+                    if _hints.search(texts[k], first + at, first + end):
                         found[k].append((KINDS[kind], first + at, first + end))
                     at = end
                 else:
@@ -208,18 +219,56 @@ class Tagger:
         return found
 
 
+def unusual_form(kind: str, random: Random) -> str:
+    """Made-up personal data in a form that the patterns do not take."""
+    digits = lambda n: "".join(random.choices("0123456789", k=n))
+    word = lambda: "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=random.randint(3, 9)))
+    if kind == "email":
+        at, dot = random.choice([(" at ", " dot "), (" (at) ", " (dot) "), (" [at] ", " [dot] "), (" @ ", " . "), (" AT ", " DOT "),
+                                 (" (at) ", "."), (" [at] ", "."), (" at ", "."), (" @ ", "."), ("(at)", "."), ("[at]", ".")])
+        name = random.choice([word(), word() + digits(2), word() + random.choice([".", "_", dot]) + word()])
+        return name + at + word() + dot + random.choice(["com", "org", "net", "de", "co" + dot + "uk"])
+    if kind == "ip":
+        return random.choice([" . ", "[.]", "(.)", ". "]).join(str(random.randrange(256)) for _ in range(4))
+    if kind == "card":
+        start = digits(15)
+        number = next(start + d for d in "0123456789" if _luhn(start + d))
+        return random.choice([".", "/", "  ", " - ", "_"]).join(number[k:k + 4] for k in range(0, 16, 4))
+    a, b, c = digits(3), digits(3), digits(4)
+    return random.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", f"0{a} {b}{c}", f"0{a}/{b}{c}",
+                          f"00{digits(2)} {a} {b} {c}", f"1-{a}-{b}-{c}"])
+
+
 def learn_tagger(texts: list[str]) -> Tagger:
-    """Train the tagger on windows of texts, labelled with the spans that the patterns find."""
-    signs, tags = [], []
+    """Train the tagger on windows of texts, labelled with the spans that the patterns find, and on the same
+    texts with made-up data in other forms. Windows with unlabelled text that may be personal data are left out."""
+    signs, tags, random = [], [], Random(5)
+
+    def add(text: str, spans: list[Span], at: int) -> None:
+        start = max(0, at - random.randrange(40))
+        part = slice(start, start + WINDOW)
+        classes, labels = _classes(text[part]), _tags(spans, len(text))[part]
+        if all(labels[m.start():m.end()].any() for m in _doubtful.finditer(text[part])):
+            signs.append(np.pad(classes, (0, WINDOW - len(classes)), constant_values=CLASSES))
+            tags.append(np.pad(labels, (0, WINDOW - len(labels))))
+
     for text in texts:
-        marks, last = pattern_spans(text), -WINDOW
-        labels, classes = _tags(marks, len(text)), _classes(text)
-        for match in _marks.finditer(text):
-            start = max(0, match.start() - (len(signs) * 7) % 40)
+        last = -WINDOW
+        spans = pattern_spans(text)
+        for match in _hints.finditer(text):
             if match.start() > last + WINDOW // 2:
-                last, part = match.start(), slice(start, start + WINDOW)
-                signs.append(np.pad(classes[part], (0, WINDOW - len(classes[part])), constant_values=CLASSES))
-                tags.append(np.pad(labels[part], (0, WINDOW - len(labels[part]))))
+                last = match.start()
+                low = max(0, last - WINDOW)
+                near = [(k, max(0, s - low), e - low) for k, s, e in spans if e > low and s < last + WINDOW]
+                add(text[low:last + 2 * WINDOW], near, last - low)
+        for kind in KINDS:
+            # Between two words, so that the words around it are the text's own.
+            at = text.find(" ", random.randrange(len(text) + 1)) + 1
+            form, before, after = unusual_form(kind, random), text[max(0, at - WINDOW):at], text[at:at + WINDOW]
+            span = (kind, len(before), len(before) + len(form))
+            end = random.choice([" ", ", ", ". "])
+            behind = [(k, s + span[2] + len(end), e + span[2] + len(end)) for k, s, e in pattern_spans(after)]
+            add(before + form + end + after, [*pattern_spans(before), span, *behind], span[1])
     tagger = Tagger()
     if signs:
         tagger.train(np.array(signs), np.array(tags))
@@ -232,10 +281,15 @@ def all_spans(text: str, tagged: list[Span]) -> list[Span]:
     """The patterns' spans, and tagged ones that touch none of them and have the digits their kind needs."""
     base, extra = pattern_spans(text), []
     for kind, start, end in tagged:
+        # Tagged spans may end within a word or number; they take it whole.
+        while start and text[start].isalnum() and text[start - 1].isalnum():
+            start -= 1
+        while end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
+            end += 1
         part = text[start:end]
         digits = sum("0" <= c <= "9" for c in part)
-        plausible = {"email": "@" in part and "." in part, "ip": part.count(".") == 3 and 4 <= digits <= 12,
-                     "card": 14 <= digits <= 19, "phone": 9 <= digits <= 15}[kind] and not re.search(r"[A-Za-z]", part if kind != "email" else "")
+        plausible = {"email": bool(re.search(r"@|\b(?:at|AT)\b", part) and re.search(r"\.|\b(?:dot|DOT)\b", part)), "ip": part.count(".") == 3 and 4 <= digits <= 12,
+                     "card": 14 <= digits <= 19 and _luhn(re.sub("[^0-9]", "", part)), "phone": 9 <= digits <= 15}[kind] and not re.search(r"[A-Za-z]", part if kind != "email" else "")
         if plausible and all(end <= s or start >= e for _, s, e in base):
             extra.append((kind, start, end))
     return sorted([*base, *extra], key=lambda s: (s[1], KINDS.index(s[0])))
@@ -256,7 +310,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     in code points, by start; the second holds the tagger's additions too) and ``redacted``, the text
     without them. A null text has no spans and stays null. Repeated rows stay; no rows give no rows.
 
-    The tagger learns from at most ``labelled_texts`` texts with a digit or ``@``, of up to 20,000 characters.
+    The tagger learns from at most ``labelled_texts`` texts of up to 20,000 characters with a digit or ``@``.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = rows.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000)).select("text").limit(labelled_texts).toPandas()

@@ -178,3 +178,19 @@ def test_learning_in_blocks_changes_nothing(monkeypatch):
         model.learn(words, np.array([0, 0, 1, 2, 3]), np.array([0, 1, 0, 1, 1]), np.array([3.0, 1, 2, 5, 1]))
         chances.append(model.chance)
     assert np.allclose(*chances)
+
+
+def test_tagger_finds_forms_outside_the_patterns(spark, sf001):
+    texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").select("text").collect() if r.text]
+    tagger, held_out = personal_data.learn_tagger(texts[:500]), texts[500:]
+    pick, hits = random.Random(99), dict.fromkeys(personal_data.KINDS, 0)
+    for k in range(400):  # made-up personal data in texts that were not learned from
+        kind, text = personal_data.KINDS[k % 4], held_out[k % len(held_out)]
+        form, at = personal_data.unusual_form(kind, pick), text.find(" ", len(text) // 3) + 1
+        whole = text[:at] + form + " " + text[at:]
+        found = personal_data.all_spans(whole, tagger.spans([whole])[0])
+        hits[kind] += any(s <= at and e >= at + len(form) for _, s, e in found)
+    print(hits)
+    assert min(hits.values()) >= 75, hits
+    added = [s for t in held_out for s in personal_data.all_spans(t, tagger.spans([t])[0]) if s not in personal_data.pattern_spans(t)]
+    assert len(added) <= 5, added
