@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.llm import (
-    bpe, language_id, licenses, near_vectors, ngram_join, packing, permutation_index, personal_data, quality,
-    url_rules,
+    bpe, chat_format, language_id, lexical_search, licenses, near_vectors, ngram_join, packing, permutation_index,
+    personal_data, quality, url_rules, whitening,
 )
 
 
@@ -103,3 +103,30 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(F.filter(F.col("base.kind"), F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their 32 leading principal components, each scaled to unit variance."""
+    found = whitening.whiten(read(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations whose turns are plain texts, and read turns and learned text back from the output.
+
+    ``turns`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``. The digests are of each turn's role and
+    text, every one followed by a line break, and of all text that bears loss.
+    """
+    found = chat_format.format_conversations(turns.withColumn("parts", chat_format.text_part(F.col("text"))))
+    written = F.transform(chat_format.read_turns(F.col("formatted")), lambda turn: F.concat(
+        turn["role"], F.lit("\n"), F.array_join(turn["parts"]["text"], ""), F.lit("\n")))
+    learned = chat_format.read_loss(F.col("formatted"), F.col("loss"))
+    read_back = found.select("conv_id", written.alias("turns"), learned.alias("learned"), "n_chars")
+    return read_back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.col("n_chars").alias("formatted_chars"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark passage best by its words."""
+    return lexical_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
