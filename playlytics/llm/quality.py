@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlytics.llm.sampling import hash_sample
 from playlytics.llm.shingles import byte_blocks, mix, word_hashes
 
 FEATURE_BITS = 13
@@ -101,15 +102,16 @@ def fit(indicators: np.ndarray, label: np.ndarray, penalty: float = 1.0, rounds:
     return QualityModel(weights, float(bias), float(curve[0]), float(curve[1]))
 
 
-def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
                   most_rows: int = 6000) -> QualityModel:
     """Fit the classifier to at most ``most_rows`` labelled texts, chosen by a hash of the id.
 
-    Rows with a null label are left out. Without any labelled row every text scores one half.
+    ``labels`` holds ids with their labels. The sample is drawn from ids alone, so no text is read that is not
+    learned from. Null labels are left out. Without any labelled text every text scores one half.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where("label is not null")
-    chosen = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(most_rows)
+    named = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label is not null")
+    chosen = hash_sample(named.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi"), most_rows, "id")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,7 +119,7 @@ def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "bits": packed})
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.join(F.broadcast(chosen), "id").mapInPandas(run, f"id {kind}, label int, bits binary").toPandas()
+    found = rows.join(F.broadcast(chosen), "id").select("id", "text", "label").mapInPandas(run, f"id {kind}, label int, bits binary").toPandas()
     found = found.sort_values(["id", "label", "bits"])
     bits = np.frombuffer(b"".join(found["bits"]), np.uint8).reshape(len(found), -1) if len(found) else np.zeros((0, 1 << (FEATURE_BITS - 3)), np.uint8)
     return fit(np.unpackbits(bits, axis=1).view(bool), found["label"].to_numpy(np.int64))

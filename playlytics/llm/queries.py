@@ -28,8 +28,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The quality classifier, learned from four of five folds of the labelled documents."""
-    labels = read(spark, data_dir, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "quality")
-    return quality.learn_quality(read(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
+    return quality.learn_quality(docs, labels.select("doc_id", "quality"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def test_languages_and_quality_of_odd_texts(spark):
     assert [found[k][0] for k in range(7)] == ["und", "und", "und", "en", "de", "en", "de"]
     assert all(0 <= s <= 1 for _, s in found.values()) and language_id.identify(docs.limit(0), model).count() == 0
     rows = [(k, f"Calm text number {k}." if k % 2 else f"LOUD!! TEXT!! {k}!!", k % 2) for k in range(60)]
-    scorer = quality.learn_quality(spark.createDataFrame(rows, "doc_id long, text string, quality int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scorer = quality.learn_quality(labelled.drop("quality"), labelled.drop("text"))
     scores = [r.score for r in quality.score_quality(documents(spark, ["Another calm line.", "MORE!! NOISE!!", None, ""]), scorer).orderBy("doc_id").collect()]
     assert scores[0] > 0.7 and scores[1] < 0.3 and scores[2] == scores[3] and 0 <= scores[2] <= 1
 
