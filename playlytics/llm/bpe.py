@@ -19,13 +19,15 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words remembered by a worker; beyond that its memory starts anew.
-REMEMBERED = 1_000_000
+# Words, or pairs of tokens, that a worker remembers before it starts to forget those it no longer meets.
+REMEMBERED = 250_000
+# Texts encoded and returned together.
+TEXTS_AT_ONCE = 512
 BATCH_CHARS = 1 << 21
 # Marks the end of a word in vocabularies that have one; UTF-8 text never holds this byte.
 WORD_END = b"\xff"
@@ -84,6 +86,7 @@ class ByteBpe:
         self.merge_word = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
         self.valid: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         # Lengths of the vocabulary's entries by their first three bytes, longest first.
         lengths: dict[bytes, set[int]] = {}
         for token in self.ids:
@@ -167,9 +170,14 @@ class ByteBpe:
 
     def _encode(self, split: list[list[list[str]]]) -> Iterator[bytes]:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
+        if len(self.valid) > REMEMBERED:
+            self.valid.clear()
         known = self.known
-        new = list(set().union(*(words for parts in split for words in parts[::2])).difference(known))
+        unseen = set().union(*(words for parts in split for words in parts[::2])).difference(known)
+        met = unseen & self.older.keys()
+        known.update((word, self.older[word]) for word in met)
+        new = list(unseen - met)
         if new:
             found = (self.encode_words if self.speculate else self.merge)([w.encode() + self.end for w in new])
             ids = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
@@ -210,12 +218,17 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None, id_col: str
     """
     load = shared_tokenizer(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load()
-        for batch in batches:
-            ids = [np.frombuffer(raw, "<u4").astype(np.int32) for raw in bpe.encode(batch["text"])]
-            yield pd.DataFrame({"id": batch["id"], "ids": ids, "decoded": [bpe.decode(i) for i in ids]})
+        for whole in batches:
+            for low in range(0, len(whole), TEXTS_AT_ONCE):
+                batch = whole.slice(low, TEXTS_AT_ONCE)
+                ids = [np.frombuffer(raw, "<i4") for raw in bpe.encode(batch.column("text").to_pylist())]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(map(bpe.decode, ids), pa.string())],
+                    ["id", "ids", "decoded"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_col)
