@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlytics.llm.sampling import hash_sample
 from playlytics.llm.shingles import mix
 
 ROUNDS = 3
@@ -161,9 +162,8 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     a hash of the id, and the ``words`` commonest words of each, so that every labelled language with a word
     is learned. Repeated texts count once, null labels not at all."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.select("id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    texts = rows.select("id", "text").join(F.broadcast(chosen.select("id", "lang")), "id").dropDuplicates(["lang", "text"])
+    chosen = hash_sample(rows.select("id", "lang"), per_language, "id", group="lang")
+    texts = rows.select("id", "text").join(F.broadcast(chosen), "id").dropDuplicates(["lang", "text"])
     found = texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
     commonest = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     counted = found.groupBy("word", "lang").count().withColumn("place", F.row_number().over(commonest)).where(

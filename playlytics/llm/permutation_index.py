@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.llm.near_vectors import usable_vectors
+from playlytics.llm.sampling import hash_sample
 
 BLOCK = 4096
 
@@ -43,15 +44,16 @@ def nearest_vectors(rows: DataFrame, is_query: Column, id_col: str = "vec_id", v
 
     Returns ``query_id``, ``rank`` from 1, the id and ``score``, in double precision; ties go to the
     smaller id. Every row is indexed. Pivots are rows chosen by a hash of their id. ``share`` of the rows
-    of every block, at least 8 * ``k``, is ranked exactly. Rows whose vector is null, empty, zero, not
+    of every block, at least 8 * ``k``, is ranked exactly; rows that agree equally well go by their id. Rows whose vector is null, empty, zero, not
     finite or of another length than the pivots' take no part.
     """
     spark = rows.sparkSession
     usable = usable_vectors(rows, id_col, vector_col)
-    drawn = usable.dropDuplicates(["vector"]).orderBy(F.xxhash64("id"), "id").limit(pivots).toPandas()["vector"]
+    drawn = hash_sample(usable, 4 * pivots, "id").dropDuplicates(["vector"]).orderBy(F.xxhash64("id"), "id").limit(pivots).toPandas()["vector"]
     size = int(drawn.map(len).mode()[0]) if len(drawn) else 0
     chosen = np.array(drawn[drawn.map(len) == size].tolist(), np.float64).reshape(-1, max(size, 1))
     sent = spark.sparkContext.broadcast(chosen / np.maximum(np.linalg.norm(chosen, axis=1, keepdims=True), 1e-300))
+    nearest = min(nearest, len(chosen))
     usable = usable.where(F.size("vector") == size)
     asking = usable.join(rows.where(is_query).select(F.col(id_col).cast("long").alias("id")).distinct(), "id", "left_semi")
     blocks, groups = (max(1, -(-df.count() // BLOCK)) for df in (usable, asking))
@@ -62,6 +64,7 @@ def nearest_vectors(rows: DataFrame, is_query: Column, id_col: str = "vec_id", v
                           F.pmod(F.xxhash64("id"), F.lit(groups)).alias("part"))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("id", ignore_index=True)
         asks, found = group["query"].to_numpy(), []
         vectors, ids = np.array(group["vector"].tolist(), np.float64), group["id"].to_numpy()
         stored_ids, stored_vectors = ids[~asks], vectors[~asks]
@@ -70,10 +73,12 @@ def nearest_vectors(rows: DataFrame, is_query: Column, id_col: str = "vec_id", v
         for low in range(0, int(asks.sum()) if keep else 0, 256):
             queries, names = vectors[asks][low:low + 256], ids[asks][low:low + 256]
             agree = agreement(pivot_ranks(queries, sent.value, nearest), ranks, nearest)
-            best = np.argpartition(-agree, keep - 1, axis=1)[:, :keep]
+            place = np.arange(len(stored_ids)) - agree.astype(np.int64) * len(stored_ids)
+            best = np.argpartition(place, keep - 1, axis=1)[:, :keep]
             for query, name, candidates in zip(queries, names, best):
                 candidates = candidates[stored_ids[candidates] != name]
-                score = stored_vectors[candidates] @ query
+                # Row by row, so that equal vectors have equal scores.
+                score = np.einsum("ij,j->i", stored_vectors[candidates], query)
                 top = np.lexsort((stored_ids[candidates], -score))[:k]
                 found.append(pd.DataFrame({"query_id": name, "id": stored_ids[candidates][top], "score": score[top]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})

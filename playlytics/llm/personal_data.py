@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlytics.llm.sampling import hash_sample
+
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, STEP, HIDDEN = 64, 32, 16
 Span = tuple[str, int, int]
@@ -305,15 +307,19 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[at:]
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", labelled_texts: int = 1500) -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", labelled_texts: int = 1500,
+                       longest_text: int = 20_000) -> DataFrame:
     """Find personal data in every whole text: the id, ``base`` and ``spans`` (arrays of kind, start and end
     in code points, by start; the second holds the tagger's additions too) and ``redacted``, the text
     without them. A null text has no spans and stays null. Repeated rows stay; no rows give no rows.
 
-    The tagger learns from at most ``labelled_texts`` texts of up to 20,000 characters with a digit or ``@``.
+    The tagger learns from at most ``labelled_texts`` texts of up to ``longest_text`` characters with a digit or
+    ``@``, out of four times as many rows chosen by a hash of the id: the same spans are found on every run.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = rows.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000)).select("text").limit(labelled_texts).toPandas()
+    drawn = hash_sample(rows.select("id"), 4 * labelled_texts, "id")
+    fit = rows.join(F.broadcast(drawn.distinct()), "id").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest_text))
+    sample = fit.orderBy(F.xxhash64("id"), "text").select("text").limit(labelled_texts).toPandas()
     sent = docs.sparkSession.sparkContext.broadcast(learn_tagger(sorted(sample["text"])))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,6 +1,7 @@
 """Vector and URL operators on small made-up tables."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from playlytics.llm import components, near_vectors, permutation_index, url_rules
@@ -62,3 +63,22 @@ def test_one_blocked_section_leaves_room_for_other_rules(spark):
     other = [(f"http://shop/{part}/{k}", part == "win" and k % 5 > 0) for k in range(50) for part in ("win", "help")]
     mined = url_rules.mine_rules(spark.createDataFrame(section + other, "url string, blocked boolean"))
     assert mined == [[f"host:{t}"] for t in "abcde"] + [[f"path:{t}"] for t in "fghij"] + [["path:win"]]
+
+
+@pytest.mark.parametrize("count", [1, 10, 31])
+def test_tables_smaller_than_the_pivot_orders(spark, count):
+    rows = np.random.default_rng(3).normal(size=(count, 8))
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    found = {}
+    for r in permutation_index.nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    expected = [int(k) for k in np.argsort(-(rows @ rows[0]), kind="stable") if k != 0][:20]
+    assert found == ({0: expected} if expected else {})
+
+
+def test_mostly_equal_vectors_go_by_id(spark):
+    same, other = [0.3, 0.1, 0.7], [0.1, 0.9, -0.5]
+    table = spark.createDataFrame([(k, other if k % 50 == 7 else same) for k in range(5000)], "vec_id long, embedding array<double>").repartition(5)
+    found = permutation_index.nearest_vectors(table, F.col("vec_id").isin(0, 4000)).orderBy("query_id", "rank").collect()
+    smallest = [k for k in range(40) if k % 50 != 7]
+    assert [r.vec_id for r in found] == smallest[1:21] + smallest[:20]
