@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
-PLAIN_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
-SMALL_INTEGER = r"^[0-9]{1,18}$"
+# ``\z`` is the very end of a text; ``$`` would also match before a last line break.
+DIGITS = r"^[0-9]+\z"
+PLAIN_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+SMALL_INTEGER = r"^[0-9]{1,18}\z"
 
 
 def digits_to_long(col: Column) -> Column:

@@ -27,6 +27,17 @@ def top_k_per_group(df: DataFrame, group: list[str], k: int, order: list[Column]
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
+def group_max_rows(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """All rows whose ``value`` is the largest of their group, ties included; null values never are.
+
+    The maximum of a group aggregates partially on every task and is joined back
+    to the rows, so no task sorts or holds a whole group. Null group keys are one group.
+    """
+    largest = df.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(F.max(value).alias("_largest"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group] + [F.col(value) == F.col("_largest")]
+    return df.join(largest, same).select(df.columns)
+
+
 def argmax_by_group(df: DataFrame, group: list[str], value: str, key: str,
                     out_value: str | None = None) -> DataFrame:
     """Per group, the ``key`` with the largest ``value``; smallest key on a tie.

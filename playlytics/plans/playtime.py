@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlytics.operators import cleaning
 from playlytics.operators import genres as G
-from playlytics.operators.ranking import argmax_by_group, top_k
+from playlytics.operators.ranking import argmax_by_group, group_max_rows, top_k
 from playlytics.plans.inputs import Inputs
 from playlytics.session import table_path, write_table
 
@@ -79,6 +79,17 @@ def top_player_all_genres_table(items: DataFrame, games: DataFrame) -> DataFrame
     )
 
 
+def top_players_per_release_year_table(items: DataFrame, games: DataFrame) -> DataFrame:
+    """Every genre and release year's leading players by total playtime, all ties kept.
+
+    Where nobody has played, everyone who owns such a game leads with 0.
+    """
+    pairs = G.join_catalog(G.playtime_per_player_game(items), G.games_by_genre(games))
+    per_player = pairs.groupBy("genre", "release_year", "user_id").agg(F.sum("playtime").cast("bigint").alias("playtime"))
+    return group_max_rows(per_player, ["genre", "release_year"], "playtime").select(
+        "genre", F.col("release_year").cast("int"), "user_id", "playtime")
+
+
 def genre_year_playtime_table(items: DataFrame, games: DataFrame) -> DataFrame:
     """Genre × release year: total playtime, distinct players and distinct games."""
     pairs = G.join_catalog(G.playtime_per_player_game(items), G.games_by_genre(games))
@@ -152,14 +163,20 @@ def top_player_all_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_player_all_genres_table(inp.items, inp.games)
 
 
+def top_players_per_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return top_players_per_release_year_table(inp.items, inp.games)
+
+
 def genre_year_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the genre × release-year table, partitioned by genre."""
+    """Build and store the genre × release-year table, in a folder per genre.
+
+    Folders are named by a copy of the genre, since an empty text cannot name one.
+    """
     inp = Inputs(spark, data_dir)
     table = genre_year_playtime_table(inp.items, inp.games)
-    path = write_table(table, table_path(spark, data_dir, "genre_year_playtime"), ["genre"])
-    # The declared schema keeps genre text as text: folder names are never type-inferred.
-    stored = spark.read.schema(table.schema).parquet(path)
-    return stored.select("genre", "release_year", "playtime", "n_players", "n_games")
+    path = write_table(table.withColumn("genre_folder", F.col("genre")), table_path(spark, data_dir, "genre_year_playtime"), ["genre_folder"])
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def user_genre_playtime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,6 +252,12 @@ SELECT d.genre, d.user_id, d.release_year, CAST(SUM(d.pt) AS BIGINT) AS playtime
 FROM dated d JOIN winners USING (genre, user_id) GROUP BY 1, 2, 3 HAVING SUM(d.pt) > 0
 """
 
+TOP_PLAYERS_PER_RELEASE_YEAR_SQL = f"""{_ALL_GENRE_PAIRS},
+per_player AS (SELECT genre, release_year, user_id, CAST(SUM(pt) AS BIGINT) AS playtime
+               FROM pairs WHERE release_year IS NOT NULL GROUP BY 1, 2, 3)
+SELECT * FROM per_player QUALIFY playtime = MAX(playtime) OVER (PARTITION BY genre, release_year)
+"""
+
 GENRE_YEAR_PLAYTIME_SQL = f"""{_ALL_GENRE_PAIRS}
 SELECT genre, release_year, CAST(SUM(pt) AS BIGINT) AS playtime,
        COUNT(DISTINCT user_id) AS n_players, COUNT(DISTINCT item_id) AS n_games

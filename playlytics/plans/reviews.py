@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions.dates import year_range
+from playlytics.functions.scripts import main_script
 from playlytics.functions.sentiment import with_sentiment
 from playlytics.functions.text import SENTIMENT_LABELS, sentiment_label
 from playlytics.operators import cleaning
@@ -119,6 +120,13 @@ def game_review_summary_table(reviews: DataFrame) -> DataFrame:
     )
 
 
+def review_language_mix_table(typed: DataFrame) -> DataFrame:
+    """Per reviewed game: reviews in each writing script and their share of all its reviews; ``NONE`` without letters."""
+    counts = typed.groupBy("item_id", main_script(F.col("review")).alias("script")).agg(F.count(F.lit(1)).alias("n_reviews"))
+    # A game has at most one row per script here, so the window holds few rows.
+    return counts.withColumn("share", F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy("item_id")))
+
+
 def review_volume_by_month_table(reviews: DataFrame) -> DataFrame:
     rows = reviews.where(F.col("posted").isNotNull())
     return rows.groupBy(F.trunc("posted", "month").alias("month")).agg(
@@ -218,6 +226,10 @@ def game_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_review_summary_table(Inputs(spark, data_dir).reviews)
 
 
+def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_language_mix_table(Inputs(spark, data_dir).typed_reviews)
+
+
 def review_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_volume_by_month_table(Inputs(spark, data_dir).reviews)
 
