@@ -36,49 +36,69 @@ def url_tokens(url: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(labels, segments)), lambda t: ~t.rlike("[0-9]|:$"))
 
 
+def frequent_tokens(rows: DataFrame, share: float) -> list[list[str]]:
+    """The tokens of at least ``share`` of all ``rows`` (``url``, ``tokens``); those always found together form one list.
+
+    Tokens are together when they have equal counts and equal sums of the hashes of their URLs. As every row
+    has few tokens, few tokens can reach the share, whatever the table's size.
+    """
+    found = rows.select(F.explode("tokens").alias("token"), F.xxhash64("url").cast("decimal(20,0)").alias("hash")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("hash").alias("hashes")).where(F.col("n") >= share * rows.count())
+    alike = found.groupBy("n", "hashes").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    return [r["tokens"] for r in alike.orderBy("n", "tokens").collect()]
+
+
 def mine_rules(labelled: DataFrame, url_col: str = "url", blocked_col: str = "blocked", min_support: float = 0.002,
-               min_confidence: float = 0.6) -> list[list[str]]:
+               min_confidence: float = 0.6, min_urls: int = 5) -> list[list[list[str]]]:
     """Token combinations that mark a URL as blocked, mined with FP-growth.
 
     ``blocked`` says whether a URL is bad; rows with a null in either column are left out. A rule needs
-    ``min_support`` (share of all labelled URLs) and ``min_confidence``; rules implied by a shorter one go.
-    Each rule comes with its rarest token first.
+    ``min_urls`` blocked URLs, ``min_support`` (share of all labelled URLs) and ``min_confidence``; rules
+    implied by a shorter one go. Tokens that always occur together are mined as one item, since their
+    combinations would double with every further token. So a rule is a list of token lists, rarest first,
+    and asks for a token of each list.
     """
-    rows = labelled.where(F.col(url_col).isNotNull() & F.col(blocked_col).isNotNull())
-    items = rows.select(F.when(F.col(blocked_col), F.array_append(url_tokens(F.col(url_col)), F.lit(BLOCKED)))
-                        .otherwise(url_tokens(F.col(url_col))).alias("items"))
-    if items.isEmpty():
-        return []
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     ensure_checkpoint_dir(labelled.sparkSession)
+    rows = labelled.where(F.col(url_col).isNotNull() & F.col(blocked_col).isNotNull()).select(
+        F.col(url_col).alias("url"), url_tokens(F.col(url_col)).alias("tokens"), F.col(blocked_col).alias("blocked")).checkpoint()
+    count = rows.count()
+    share = max(min_support, min_urls / max(count, 1))
+    groups = {tokens[0]: tokens for tokens in frequent_tokens(rows, share)} if share <= 1 else {}
+    if not groups:
+        return []
+    items = F.array_intersect("tokens", F.lit(list(groups)))
+    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=min_confidence).fit(
+        rows.select(F.when(F.col("blocked"), F.array_append(items, F.lit(BLOCKED))).otherwise(items).alias("items")))
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select("antecedent").checkpoint()
     sizes = [r[0] for r in rules.select(F.size("antecedent").alias("size")).distinct().orderBy("size").collect()]
-    often = {r["items"][0]: r["freq"] for r in model.freqItemsets.where(F.size("items") == 1).collect()} if sizes else {}
-    kept: list[list[str]] = []
+    order = {token: place for place, token in enumerate(groups)}
+    kept: list[list[list[str]]] = []
     # Short rules first: a longer one that holds a kept rule never leaves the executors.
     for size in sizes:
         found = rules.where((F.size("antecedent") == size) & ~matches_rules(F.col("antecedent"), kept)).collect()
-        kept += [sorted(rule, key=lambda t: (often[t], t)) for rule in sorted(sorted(r["antecedent"]) for r in found)]
+        kept += [[groups[t] for t in sorted(rule, key=order.get)] for rule in sorted(sorted(r["antecedent"]) for r in found)]
     return kept
 
 
-def matches_rules(tokens: Column, rules: list[list[str]]) -> Column:
-    """Whether all tokens of some rule are present, looked up by the rule's first token."""
+def matches_rules(tokens: Column, rules: list[list[list[str]]]) -> Column:
+    """Whether some rule finds a token of each of its lists, looked up by the tokens of its first list."""
     if not rules:
         return F.lit(False)
-    posted: dict[str, list[list[str]]] = {}
+    posted: dict[str, list[list[list[str]]]] = {}
     for rule in rules:
-        posted.setdefault(rule[0], []).append(rule)
-    index = F.create_map(*[c for token, found in posted.items()
-                           for c in (F.lit(token), F.array(*[F.array(*map(F.lit, r)) for r in found]))])
-    return F.exists(tokens, lambda t: F.coalesce(F.exists(F.try_element_at(index, t), lambda r: F.size(F.array_except(r, tokens)) == 0), F.lit(False)))
+        for token in rule[0]:
+            posted.setdefault(token, []).append(rule[1:])
+    index = F.create_map(*[c for token, found in posted.items() for c in (F.lit(token), F.array(*[
+        F.array(*[F.array(*map(F.lit, alike)) for alike in rest]).cast("array<array<string>>") for rest in found]))])
+    fits = lambda rest: F.forall(rest, lambda alike: F.arrays_overlap(alike, tokens))
+    return F.exists(tokens, lambda t: F.coalesce(F.exists(F.try_element_at(index, t), fits), F.lit(False)))
 
 
-def judge_urls(pages: DataFrame, mined: list[list[str]], rules: dict[str, str] | None = None, url_col: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, mined: list[list[list[str]]], rules: dict[str, str] | None = None, url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every row.
 
     The longest fitting rule of the list decides. Where none fits, ``rule`` is null and the URL is blocked
-    if it holds all tokens of a mined rule, else allowed; so are null URLs and text that is no URL.
+    if a mined rule matches its tokens, else allowed; so are null URLs and text that is no URL.
     """
     rules = RULES if rules is None else rules
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))

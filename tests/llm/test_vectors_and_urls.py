@@ -1,5 +1,8 @@
 """Vector and URL operators on small made-up tables."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +55,7 @@ def test_url_rules(spark):
     mined = url_rules.mine_rules(labelled)
     pages = spark.createDataFrame([(k, u) for k, u in enumerate(urls)], "page_id long, url string")
     found = [(r.rule, r.verdict) for r in url_rules.judge_urls(pages, mined).orderBy("page_id").collect()]
-    assert mined == [["host:casino"]]
+    assert mined == [[["host:casino"]]]
     assert found == [("www.example.com/en/", "allow"), ("example.com/en/", "block"), ("net/es/", "block"), ("com/", "allow"),
                      (None, "allow"), (None, "allow"), (None, "allow"), (None, "block")]
     assert url_rules.mine_rules(labelled.limit(0)) == []
@@ -62,7 +65,42 @@ def test_one_blocked_section_leaves_room_for_other_rules(spark):
     section = [(f"http://a.b.c.d.e/f/g/h/i/j/{k}", True) for k in range(40)]
     other = [(f"http://shop/{part}/{k}", part == "win" and k % 5 > 0) for k in range(50) for part in ("win", "help")]
     mined = url_rules.mine_rules(spark.createDataFrame(section + other, "url string, blocked boolean"))
-    assert mined == [[f"host:{t}"] for t in "abcde"] + [[f"path:{t}"] for t in "fghij"] + [["path:win"]]
+    assert mined == [[[f"host:{t}" for t in "abcde"] + [f"path:{t}" for t in "fghij"]], [["path:win"]]]
+    pages = spark.createDataFrame([(f"http://{t}/",) for t in "aez"] + [("http://z/f",), ("http://z/win/3",)], "url string")
+    assert [r.verdict for r in url_rules.judge_urls(pages, mined, {}).collect()] == ["block", "block", "allow", "block", "block"]
+
+
+def blocked_by_any_combination(labelled, url_tokens, least, confidence):
+    """Every set of tokens is tried; a URL is blocked if it holds one that passes both limits."""
+    seen, bad = Counter(), Counter()
+    for tokens, blocked in labelled:
+        for size in range(1, len(tokens) + 1):
+            for found in combinations(sorted(tokens), size):
+                seen[found] += 1
+                bad[found] += blocked
+    good = [set(found) for found, n in bad.items() if n >= least and n / seen[found] >= confidence]
+    return [any(found <= tokens for found in good) for tokens in url_tokens]
+
+
+def test_mined_rules_match_trying_every_combination(spark):
+    pick = np.random.default_rng(8)
+    words = [sorted({"ab", "cd"} & {w} | set(pick.choice(list("pqrstu"), 3)) | ({"x", "y"} if w == "ab" else set())) for w in pick.choice(["ab", "cd", "ef"], 300)]
+    blocked = [bool("x" in w and "p" in w or {"q", "r"} <= set(w) or pick.random() < 0.2) for w in words]
+    urls = ["http://h/" + "/".join(w) for w in words]
+    mined = url_rules.mine_rules(spark.createDataFrame(list(zip(urls, blocked)), "url string, blocked boolean").repartition(3), min_urls=6, min_confidence=0.7)
+    tokens = [{"host:h", *(f"path:{t}" for t in w)} for w in words]
+    expected = blocked_by_any_combination(list(zip(tokens, blocked)), tokens, 6, 0.7)
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = [r.verdict == "block" for r in url_rules.judge_urls(pages, mined, {}).orderBy("page_id").collect()]
+    assert found == expected and 0 < sum(found) < len(found)
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_long_urls_are_mined_quickly(spark, copies):
+    path = "/".join(f"{a}{b}" for a in "abcdefgh" for b in "vwxyz")
+    labelled = spark.createDataFrame([(f"http://h/{path}/{k}", True) for k in range(copies)], "url string, blocked boolean")
+    mined = url_rules.mine_rules(labelled)
+    assert [len(rule[0]) for rule in mined] == ([41] if copies > 1 else [])
 
 
 @pytest.mark.parametrize("count", [1, 10, 31])
