@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from playlytics.functions.numbers import price_number
 from playlytics.operators import cleaning
 from playlytics.operators.genres import games_by_genre, join_catalog
+from playlytics.operators.quantiles import exact_quantiles
 from playlytics.operators.ranking import top_k
 from playlytics.plans.catalog import COMPLETE_GAMES_SQL, PRICE_NUMBER_SQL, complete_games
 from playlytics.plans.inputs import Inputs
+from playlytics.session import ensure_checkpoint_dir
 
 N_BINS = 30
 N_POINTS = 200
@@ -102,46 +104,43 @@ def density_curve(values: DataFrame, n_points: int = N_POINTS) -> DataFrame:
     )
 
 
-def _whiskers(counted: DataFrame, q1: Column, q3: Column) -> tuple[Column, Column]:
+def _box(counted: DataFrame, q: DataFrame, q1: Column, q3: Column) -> DataFrame:
+    """The summary row of ``q`` (n, q1, median, q3) with the extreme values inside the whiskers."""
     iqr = q3 - q1
     lower = counted.where(F.col("x") >= q1 - WHISKER * iqr).agg(F.min("x")).scalar()
     upper = counted.where(F.col("x") <= q3 + WHISKER * iqr).agg(F.max("x")).scalar()
-    return lower, upper
+    return q.select("n", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"), lower.alias("lower_whisker"), upper.alias("upper_whisker"))
 
 
-def box_summary(values: DataFrame, approximate: bool = False) -> DataFrame:
-    """Quartiles, IQR and whiskers (the extreme values inside 1.5 IQR of the quartiles).
+def box_summary(values: DataFrame) -> DataFrame:
+    """Quartiles, IQR and whiskers (the extreme values inside 1.5 IQR of the quartiles); no values give no row.
 
-    Exact quartiles interpolate linearly at position p·(n − 1); they are taken
-    over (value, count) pairs so the final aggregate holds distinct values
-    only. The approximate form uses a bounded-memory quantile sketch.
+    Quartiles interpolate linearly at position p·(n − 1). They are found by counting value ranges, over a
+    stored table of distinct values, so no task holds all of them.
     """
-    counted = value_counts(values)
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    if approximate:
-        q = values.agg(F.count(F.lit(1)).alias("n"),
-                       F.percentile_approx("x", probs, APPROX_ACCURACY).alias("q"))
-    else:
-        q = counted.agg(F.sum("cnt").alias("n"), F.percentile(F.col("x"), probs, F.col("cnt")).alias("q"))
-    q = q.where(F.col("n") > 0)
-    q1 = q.select(F.col("q")[0]).scalar()
-    q3 = q.select(F.col("q")[2]).scalar()
-    lower, upper = _whiskers(counted, q1, q3)
-    return q.select(
-        F.col("n").cast("bigint"),
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
-        (F.col("q")[2] - F.col("q")[0]).alias("iqr"),
-        lower.alias("lower_whisker"), upper.alias("upper_whisker"),
-    )
+    spark = values.sparkSession
+    ensure_checkpoint_dir(spark)
+    counted = value_counts(values.where("x is not null")).checkpoint()
+    n, quartiles = exact_quantiles(counted, [0.25, 0.5, 0.75])
+    q = spark.createDataFrame([(n, *quartiles)] if n else [], "n long, q1 double, median double, q3 double")
+    return _box(counted, q, F.lit(quartiles[0]), F.lit(quartiles[2])) if n else _box(counted, q, F.lit(0.0), F.lit(0.0))
+
+
+def approx_box_summary_of(values: DataFrame) -> DataFrame:
+    """The box summary with quartiles from a quantile sketch of bounded memory."""
+    q = values.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("x", F.array(*map(F.lit, (0.25, 0.5, 0.75))), APPROX_ACCURACY).alias("q")).where("n > 0").select(
+        "n", *[F.col("q")[place].alias(name) for place, name in enumerate(("q1", "median", "q3"))])
+    return _box(value_counts(values), q, q.select("q1").scalar(), q.select("q3").scalar())
 
 
 def playtime_outliers_table(items: DataFrame) -> DataFrame:
     """Played library rows whose log playtime lies beyond 1.5 IQR of the quartiles."""
-    box = box_summary(log_playtime_values(items))
-    q1, q3, iqr = (box.select(c).scalar() for c in ("q1", "q3", "iqr"))
+    ensure_checkpoint_dir(items.sparkSession)
+    n, quartiles = exact_quantiles(value_counts(log_playtime_values(items)).checkpoint(), [0.25, 0.75])
+    q1, q3 = quartiles if n else (0.0, 0.0)
     x = F.log1p(F.col("playtime_forever").cast("double"))
     rows = items.where(F.col("playtime_forever") > 0).withColumn("x", x)
-    return rows.where((F.col("x") < q1 - WHISKER * iqr) | (F.col("x") > q3 + WHISKER * iqr)).select(
+    return rows.where((F.col("x") < q1 - WHISKER * (q3 - q1)) | (F.col("x") > q3 + WHISKER * (q3 - q1))).select(
         "user_id", "item_id", "item_name", "playtime_forever", "x")
 
 
@@ -192,7 +191,7 @@ def playtime_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return box_summary(log_playtime_values(Inputs(spark, data_dir).items), approximate=True)
+    return approx_box_summary_of(log_playtime_values(Inputs(spark, data_dir).items))
 
 
 def playtime_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
