@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from playlytics.operators import cleaning
 from playlytics.plans.inputs import Inputs
 from playlytics.plans.tables import (
-    FACTS_LINEAGE, REVIEW_FACTS_COLUMNS, read_facts_table, read_review_facts, review_facts_with_lineage,
+    FACTS_LINEAGE, REVIEW_FACTS_COLUMNS, build_review_facts, refreshed_years_path, review_facts_columns,
+    review_facts_with_lineage, stored_review_facts,
 )
 from playlytics.session import ensure_checkpoint_dir, latest_version, table_path, write_table
 from playlytics.sources import literal
@@ -106,36 +107,35 @@ def reviews_from_lines(records: DataFrame, lexicon: DataFrame) -> tuple[DataFram
 def refresh_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add dumped reviews to the stored review facts, rewriting only touched posted years.
 
-    A log names the dump lines already applied; they are skipped before
-    decoding. It grows only after all partitions are stored, and rows carry the
-    line they came from, so a run after a stop replaces what the stopped one had
-    added. Only the posted-year partitions receiving rows are overwritten
-    (dynamic partition overwrite); the rest keep their files.
+    The years that receive rows are written as a new version beside the built table, which is built first if
+    it never was; all other years keep their files. A run that stops before its years are stored changes
+    nothing. A log names the dump lines already applied, which later runs skip before decoding. It grows after
+    the years are stored, and rows carry the line they came from, so a run after a stop between the two
+    replaces what the stopped one had added.
     """
     inp = Inputs(spark, data_dir)
     ensure_checkpoint_dir(spark)
-    log = table_path(spark, data_dir, "refreshed_facts_lines")
-    path = latest_version(spark, table_path(spark, data_dir, "refreshed_facts"))
-    if not path:
-        path = write_table(review_facts_with_lineage(inp.facts), table_path(spark, data_dir, "refreshed_facts"), ["posted_year"])
-    stored, lines = read_facts_table(spark, path), literal.distinct_lines(inp.raw.literal_lines)
+    if not latest_version(spark, table_path(spark, data_dir, "review_facts")):
+        build_review_facts(spark, data_dir)
+    stored = stored_review_facts(spark, data_dir)
+    years = refreshed_years_path(spark, data_dir, latest_version(spark, table_path(spark, data_dir, "review_facts")))
+    log, lines = f"{years}/lines", literal.distinct_lines(inp.raw.literal_lines)
     if applied := latest_version(spark, log):
         lines = lines.join(spark.read.parquet(applied), ["file", "line_no"], "left_anti")
     decoded = literal.decode_lines(lines).checkpoint()
     handled = decoded.select("file", "line_no")
     if handled.isEmpty():
-        return read_review_facts(spark, path)
+        return review_facts_columns(stored)
     reviews, _ = reviews_from_lines(literal.review_records(decoded), inp.raw.sentiment_lexicon)
     fresh_facts = cleaning.review_facts(reviews, inp.games, keep=["file", "line_no"])
     fresh_facts = review_facts_with_lineage(fresh_facts, F.col("file"), F.col("line_no")).checkpoint()
     touched = fresh_facts.select("posted_year").distinct()
     old_rows = stored.join(touched, stored["posted_year"].eqNullSafe(touched["posted_year"]), "left_semi").join(
         handled, (F.col("src_file") == handled["file"]) & (F.col("src_line_no") == handled["line_no"]), "left_anti")
-    rewrite = old_rows.select(*REVIEW_FACTS_COLUMNS, *FACTS_LINEAGE).unionByName(fresh_facts).checkpoint()
-    (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("posted_year").parquet(path))
+    if not touched.isEmpty():
+        write_table(old_rows.select(*REVIEW_FACTS_COLUMNS, *FACTS_LINEAGE).unionByName(fresh_facts), years, ["posted_year"])
     write_table(handled.unionByName(spark.read.parquet(applied)) if applied else handled, log)
-    return read_review_facts(spark, path)
+    return review_facts_columns(stored_review_facts(spark, data_dir))
 
 
 def library_growth_by_fetch_day_table(decoded: DataFrame) -> DataFrame:

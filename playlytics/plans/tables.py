@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from playlytics.operators import cleaning
 from playlytics.plans.inputs import Inputs
-from playlytics.session import new_version, table_path, write_table
+from playlytics.session import latest_version, new_version, table_path, write_table, written_versions
 from playlytics.sources import files
 
 REVIEW_FACTS_COLUMNS = ["posted", "title", "sentiment_analysis", "recommend", "release_date", "posted_year"]
@@ -89,15 +89,36 @@ FACTS_SCHEMA = T.StructType([
 ])
 
 
-def read_facts_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored review facts with their declared schema, lineage columns included."""
-    return spark.read.schema(FACTS_SCHEMA).parquet(path)
+def read_review_facts(spark: SparkSession, path: str) -> DataFrame:
+    return review_facts_columns(spark.read.schema(FACTS_SCHEMA).parquet(path))
 
 
-def read_review_facts(spark: SparkSession, path: str) -> DataFrame:
-    return read_facts_table(spark, path).select(
-        "posted", "title", "sentiment_analysis", "recommend", "release_date",
-        F.col("posted_year").cast("int"))
+def review_facts_columns(facts: DataFrame) -> DataFrame:
+    """The review facts without the lineage they are stored with."""
+    return facts.select(*REVIEW_FACTS_COLUMNS[:-1], F.col("posted_year").cast("int"))
+
+
+def refreshed_years_path(spark: SparkSession, data_dir: str, built: str) -> str:
+    """Folder of the years that refreshes have rewritten since the review facts were ``built``."""
+    return table_path(spark, data_dir, f"review_facts_refreshed/{built.rsplit('/', 1)[-1]}")
+
+
+def stored_review_facts(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The stored review facts with their lineage, if they were ever built.
+
+    A refresh stores whole posted years. Each replaces the same year of earlier refreshes and of the built
+    table, whose other years are read from the files they always had.
+    """
+    built = latest_version(spark, table_path(spark, data_dir, "review_facts"))
+    if not built:
+        return None
+    facts = spark.read.schema(FACTS_SCHEMA).parquet(built)
+    for refresh in written_versions(spark, refreshed_years_path(spark, data_dir, built)):
+        newer = spark.read.schema(FACTS_SCHEMA).parquet(refresh)
+        for (year,) in newer.select("posted_year").distinct().collect():
+            facts = facts.where(~F.col("posted_year").eqNullSafe(F.lit(year)))
+        facts = facts.unionByName(newer)
+    return facts
 
 
 def prepare_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,11 +73,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return version
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest completely written version of a stored table, if there is one."""
+def written_versions(spark: SparkSession, path: str) -> list[str]:
+    """The completely written versions of a stored table, oldest first."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
     found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version of a stored table, if there is one."""
+    return max(written_versions(spark, path), default=None)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -1,9 +1,12 @@
 """Library upserts and review-fact refreshes: brute-force comparison and reruns."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from playlytics.operators import cleaning
-from playlytics.plans import ingest, reviews, tables
+from playlytics.plans import ingest, reviews, serving, tables
 from playlytics.sources import literal
 
 
@@ -53,6 +56,37 @@ def test_refresh_adds_dump_rows_once(spark, odd):
     tables.build_review_facts(spark, odd)
 
 
+def test_refresh_is_served_and_survives_a_stop(spark, odd, monkeypatch):
+    built = tables.build_review_facts(spark, odd)
+    before = Counter(map(tuple, built.collect()))
+    served = lambda: Counter(map(tuple, serving.stored_facts(spark, odd).collect()))
+    write, written = ingest.write_table, []
+
+    def stop_at(count):
+        def write_or_stop(*args):
+            if len(written) == count:
+                raise KeyboardInterrupt
+            written.append(args[1])
+            return write(*args)
+        written.clear()
+        monkeypatch.setattr(ingest, "write_table", write_or_stop)
+
+    stop_at(0)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.refresh_review_facts(spark, odd)
+    assert served() == before
+    stop_at(1)  # the years are stored, their lines not yet logged
+    with pytest.raises(KeyboardInterrupt):
+        ingest.refresh_review_facts(spark, odd)
+    after = served()
+    stop_at(9)
+    assert Counter(map(tuple, ingest.refresh_review_facts(spark, odd).collect())) == after == served()
+    assert not before - after and sum(after.values()) > sum(before.values())
+    assert Counter(map(tuple, built.collect())) == before
+    tables.build_review_facts(spark, odd)
+    assert served() == before
+
+
 def test_sentiment_map_equals_counts(spark, sf001):
     counts = {r.sentiment: r.n_reviews for r in reviews.sentiment_by_year(spark, sf001).collect()}
     (row,) = reviews.sentiment_by_year_map(spark, sf001).collect()
