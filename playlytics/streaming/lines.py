@@ -3,27 +3,24 @@
 Dump lines are read as a file stream and handled per micro-batch with
 ``foreachBatch``. Exactly-once output rests on two rules:
 
+* Spark's state store holds the (file, line_no) key of every line seen, so a
+  line copied into a later file slice, or delivered twice, reaches one batch
+  only. A batch looks up just the keys of its own lines, however long the
+  history is, and a batch replayed after a crash starts from the same state;
 * every micro-batch writes only into folders named after its batch id,
-  replacing them, so a batch replayed after a crash rewrites the same files
-  instead of adding to them;
-* a log of the (file, line_no) keys handled by each batch lets a batch skip
-  lines that earlier batches already handled, so a line copied into a later
-  file slice, or delivered twice, counts once. Only batches with a smaller id
-  are consulted, which keeps a replay deterministic.
-
-Stream progress lives in a checkpoint folder under the job's output folder, so
-a restarted query resumes after the last committed batch. Late lines (fetched
-before lines already seen) are handled like any other: nothing is dropped by
-event time.
+  replacing them, so a replayed batch rewrites the same files instead of
+  adding to them.
+
+State and progress live in a checkpoint folder under the job's output folder,
+so a restarted query resumes after the last committed batch. Late lines
+(fetched before lines already seen) are handled like any other: nothing is
+dropped by event time.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from playlytics.functions.text import SENTIMENT_LABELS, sentiment_label
 from playlytics.operators import cleaning
@@ -33,41 +30,43 @@ from playlytics.sources import literal
 from playlytics.sources.raw import LITERAL_LINES, raw_path, read_raw
 
 REVIEW_COLUMNS = ["file", "line_no", "user_id", "item_id", "posted", "recommend", "review", "sentiment_analysis"]
-
-
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the session's file system."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        return os.path.isdir(path.removeprefix("file:"))
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+REVIEW_SCHEMA = ("file string, line_no bigint, user_id string, item_id bigint, posted date, recommend boolean, "
+                 "review string, sentiment_analysis int")
+TOTALS_SCHEMA = "posted_year int, sentiment string, n_reviews bigint"
+LIBRARY_SCHEMA = ("user_id string, fetched_at timestamp, file string, line_no bigint, items "
+                  + literal.LIBRARY_RECORD["items"].dataType.simpleString())
+
+# Keys of seen lines are kept outside the JVM heap, in files that only hold changes.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Most input that one micro-batch takes; a larger single file is taken whole.
+BATCH_BYTES = 16 * 2**30
+
+
+def _file_status(spark: SparkSession, path: str):
+    """Status of ``path`` in the session's file system, or None where nothing is."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.getFileStatus(jpath).isDirectory()
+    return fs.getFileStatus(jpath) if fs.exists(jpath) else None
 
 
-def line_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Dump lines of ``data_dir`` as a stream, with the declared schema.
+def line_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Distinct dump lines of ``data_dir`` as a stream, each (file, line_no) once over all batches.
 
     The table may be a folder of files, each picked up as it appears, or a
     single file, which is watched through its folder with a name filter.
     """
     path = raw_path(data_dir, "literal_lines")
-    reader = spark.readStream.schema(LITERAL_LINES).option("maxFilesPerTrigger", files_per_trigger)
-    if _is_directory(spark, path):
-        return reader.parquet(path)
+    reader = spark.readStream.schema(LITERAL_LINES).option("maxBytesPerTrigger", batch_bytes)
+    status = _file_status(spark, path)
+    if status is None or status.isDirectory():
+        return literal.distinct_lines(reader.parquet(path))
     folder, name = path.rsplit("/", 1)
-    return reader.option("pathGlobFilter", name).parquet(folder)
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return literal.distinct_lines(reader.option("pathGlobFilter", name).parquet(folder))
 
 
 class BatchFolders:
-    """Per-batch output folders under one root, and the log of handled lines."""
+    """Per-batch output folders under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -80,20 +79,14 @@ class BatchFolders:
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
-    def earlier(self, name: str, batch_id: int) -> DataFrame | None:
-        df = _read_or_none(self.spark, self.path(name))
-        return None if df is None else df.where(F.col("batch") < batch_id)
-
-    def new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Distinct lines of this batch that no earlier batch handled."""
-        lines = literal.distinct_lines(batch)
-        seen = self.earlier("lines", batch_id)
-        if seen is not None:
-            lines = lines.join(seen.select("file", "line_no"), ["file", "line_no"], "left_anti")
-        return lines
-
-    def log_lines(self, lines: DataFrame, batch_id: int) -> None:
-        self.write(lines.select("file", "line_no"), "lines", batch_id)
+    def read(self, name: str, schema: str, batch_id: int | None = None) -> DataFrame:
+        """Rows of one batch, or of all with their ``batch``; none where nothing was written."""
+        path = self.path(name, batch_id)
+        if batch_id is None:
+            schema = f"{schema}, batch bigint"
+        if _file_status(self.spark, path) is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
 
 def clean_review_lines(decoded: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,65 +109,62 @@ def _ingest_reviews(folders: BatchFolders, lexicon: DataFrame, lines: DataFrame,
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Handle everything that has arrived, then stop."""
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE_CONF)
+    conf.set(STATE_STORE_CONF, STATE_STORE)
+    try:
+        query = (
+            stream.writeStream.foreachBatch(handler)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        conf.set(STATE_STORE_CONF, before)
     query.awaitTermination()
 
 
-def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_ingest(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Decode, clean, label and append dumped review lines as they arrive."""
     folders = BatchFolders(spark, table_path(spark, data_dir, "stream/review_ingest"))
     lexicon = read_raw(spark, data_dir, "sentiment_lexicon")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = folders.new_lines(batch, batch_id)
+    def handle(lines: DataFrame, batch_id: int) -> None:
         _ingest_reviews(folders, lexicon, lines, batch_id)
-        folders.log_lines(lines, batch_id)
 
-    _run(line_stream(spark, data_dir), handle, folders.path("_checkpoint"))
-    out = _read_or_none(spark, folders.path("reviews"))
-    if out is None:
-        return spark.createDataFrame([], "file string, line_no bigint, user_id string, item_id bigint, "
-                                         "posted date, recommend boolean, review string, sentiment_analysis int")
-    return out.select(*REVIEW_COLUMNS)
+    _run(line_stream(spark, data_dir, batch_bytes), handle, folders.path("_checkpoint"))
+    return folders.read("reviews", REVIEW_SCHEMA).drop("batch")
 
 
-def stream_sentiment_by_posted_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_by_posted_year(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Running review counts per posted year and sentiment label over dumped reviews.
 
-    Each batch stores the counts of its own new rows, then rewrites the small
-    totals table (one row per year and label) as the sum over all batches so
-    far. A replayed batch replaces its own counts, and the totals follow.
+    Each batch adds the counts of its own new rows to the totals that the
+    batch before it stored, and stores the sums as its own. A replayed batch
+    starts from the same totals again.
     """
     folders = BatchFolders(spark, table_path(spark, data_dir, "stream/sentiment_by_posted_year"))
     lexicon = read_raw(spark, data_dir, "sentiment_lexicon")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = folders.new_lines(batch, batch_id)
+    def handle(lines: DataFrame, batch_id: int) -> None:
         reviews = _ingest_reviews(folders, lexicon, lines, batch_id)
         counted = reviews.where(F.col("posted").isNotNull() & F.col("recommend").isNotNull()).where(
             F.col("sentiment_analysis").isin(*SENTIMENT_LABELS))
-        fresh = counted.groupBy(F.year("posted").alias("posted_year"),
-                                sentiment_label(F.col("sentiment_analysis")).alias("sentiment")).agg(
-            F.count(F.lit(1)).alias("n_reviews"))
-        folders.write(fresh, "counts", batch_id)
-        counts = spark.read.parquet(folders.path("counts")).where(F.col("batch") <= batch_id)
-        totals = counts.groupBy("posted_year", "sentiment").agg(F.sum("n_reviews").cast("bigint").alias("n_reviews"))
-        totals.write.mode("overwrite").parquet(folders.path("totals"))
-        folders.log_lines(lines, batch_id)
-
-    _run(line_stream(spark, data_dir), handle, folders.path("_checkpoint"))
-    totals = _read_or_none(spark, folders.path("totals"))
-    if totals is None:
-        return spark.createDataFrame([], "posted_year int, sentiment string, n_reviews bigint")
-    return totals.select(F.col("posted_year").cast("int"), "sentiment", F.col("n_reviews").cast("bigint"))
-
-
-def stream_library_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+        fresh = counted.select(F.year("posted").alias("posted_year"),
+                               sentiment_label(F.col("sentiment_analysis")).alias("sentiment"),
+                               F.lit(1).cast("bigint").alias("n_reviews"))
+        before = folders.read("totals", TOTALS_SCHEMA, batch_id - 1)
+        totals = fresh.unionByName(before).groupBy("posted_year", "sentiment").agg(
+            F.sum("n_reviews").alias("n_reviews"))
+        folders.write(totals, "totals", batch_id)
+
+    _run(line_stream(spark, data_dir, batch_bytes), handle, folders.path("_checkpoint"))
+    totals = folders.read("totals", TOTALS_SCHEMA)
+    return totals.where(F.col("batch") == totals.agg(F.max("batch")).scalar()).drop("batch")
+
+
+def stream_library_upsert(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep each player's newest dumped library as dump lines stream in.
 
     Each batch stores only its own newest record per player. The table is
@@ -185,8 +175,7 @@ def stream_library_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folders = BatchFolders(spark, table_path(spark, data_dir, "stream/library_upsert"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = folders.new_lines(batch, batch_id)
+    def handle(lines: DataFrame, batch_id: int) -> None:
         decoded = literal.decode_lines(lines).persist()
         try:
             folders.write(literal.bad_lines(decoded), "quarantine", batch_id)
@@ -194,14 +183,9 @@ def stream_library_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             folders.write(fresh, "libraries", batch_id)
         finally:
             decoded.unpersist()
-        folders.log_lines(lines, batch_id)
-
-    _run(line_stream(spark, data_dir), handle, folders.path("_checkpoint"))
-    stored = _read_or_none(spark, folders.path("libraries"))
-    if stored is None:
-        return spark.createDataFrame([], "user_id string, item_id bigint, item_name string, "
-                                         "playtime_forever bigint, fetched_at timestamp")
-    latest = latest_library_per_user(stored.drop("batch"))
+
+    _run(line_stream(spark, data_dir, batch_bytes), handle, folders.path("_checkpoint"))
+    latest = latest_library_per_user(folders.read("libraries", LIBRARY_SCHEMA).drop("batch"))
     items, _ = cleaning.clean_items(latest.select("user_id", "items"))
     when = latest.select("user_id", "fetched_at")
     return items.join(when, "user_id").select(*cleaning.ITEMS_COLUMNS, "fetched_at")

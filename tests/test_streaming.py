@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playlytics.functions.text import sentiment_label
@@ -63,6 +64,47 @@ def test_sentiment_stream_counts(spark, odd, fresh_output):
     assert replayed == expected
 
 
+@pytest.fixture()
+def sliced(spark, odd):
+    """The odd tables with their dump lines in four files, a third of the lines copied into a second one."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.symlink(f"{odd}/sentiment_lexicon.parquet", f"{folder}/sentiment_lexicon.parquet")
+    dumped = spark.read.parquet(f"{odd}/literal_lines.parquet")
+    for part in range(4):
+        here = (F.col("line_no") % 4 == part) | ((F.col("line_no") % 3 == 0) & (F.col("line_no") % 4 == (part + 1) % 4))
+        dumped.where(here).coalesce(1).write.mode("append").parquet(f"{folder}/literal_lines.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", ["stream_review_ingest", "stream_sentiment_by_posted_year", "stream_library_upsert"])
+def test_stopped_stream_goes_on_without_loss_or_repeats(spark, odd, sliced, fresh_output, monkeypatch, name):
+    stream = getattr(lines, name)
+    expected = Counter(tuple(r) for r in stream(spark, odd).collect())
+    write, written = lines.BatchFolders.write, []
+
+    def stop_in_third_batch(self, df, table, batch_id):
+        written.append((table, batch_id))
+        write(self, df, table, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lines.BatchFolders, "write", stop_in_third_batch)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            stream(spark, sliced, batch_bytes=1)
+    assert {batch_id for _, batch_id in written} == {0, 1, 2}
+    assert Counter(tuple(r) for r in stream(spark, sliced, batch_bytes=1).collect()) == expected
+
+
+def test_stream_without_lines_gives_an_empty_table(spark, odd, fresh_output):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.symlink(f"{odd}/sentiment_lexicon.parquet", f"{folder}/sentiment_lexicon.parquet")
+    os.mkdir(f"{folder}/literal_lines.parquet")
+    assert lines.stream_review_ingest(spark, folder).collect() == []
+    assert lines.stream_sentiment_by_posted_year(spark, folder).collect() == []
+    assert lines.stream_library_upsert(spark, folder).collect() == []
+
+
 def test_library_stream_keeps_newest_record(spark, odd, fresh_output):
     decoded = ingest.decoded_lines(ingest.Inputs(spark, odd))
     latest = ingest.latest_library_per_user(literal.library_records(decoded))
