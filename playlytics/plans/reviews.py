@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions.dates import year_range
 from playlytics.functions.scripts import main_script
-from playlytics.functions.sentiment import with_sentiment
+from playlytics.functions.sentiment import tokens, with_sentiment
 from playlytics.functions.text import SENTIMENT_LABELS, sentiment_label
 from playlytics.operators import cleaning
 from playlytics.operators.cleaning import clean_reviews
 from playlytics.operators.ranking import top_k, top_k_per_group
 from playlytics.plans.inputs import Inputs
-
+from playlytics.session import ensure_checkpoint_dir
 
 
 # Each yearly title question is a recommend flag plus a sentiment condition.
@@ -127,6 +127,54 @@ def review_language_mix_table(typed: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy("item_id")))
 
 
+def review_bursts_table(typed: DataFrame, least: int = 2) -> DataFrame:
+    """Months in which a game drew unusually many not-recommending reviews.
+
+    A game's series runs from its first to its last month with a review, months without a not-recommending one
+    counting 0. A month stands out when its number is at least ``least`` and lies more than 1.5 interquartile ranges
+    above the upper quartile of the series. Equal reviews count once; they are told apart by a digest of
+    their text, so no text is shuffled. What is gathered per game is one entry per calendar month.
+    """
+    rows = typed.where(F.col("posted").isNotNull()).withColumn("review", F.sha2("review", 256)).distinct()
+    months = rows.groupBy("item_id", F.trunc("posted", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_if(F.col("recommend") == F.lit(False)).alias("n"))
+    series = months.groupBy("item_id").agg(
+        F.sort_array(F.collect_list(F.struct("n", "month", "n_reviews"))).alias("seen"),
+        (F.months_between(F.max("month"), F.min("month")).cast("int") + 1).alias("length"))
+    silent = F.col("length") - F.size("seen")
+
+    def quartile(share: float) -> Column:
+        at = (F.col("length") - 1) * F.lit(share)
+        lower, upper = (F.when(place < silent, 0).otherwise(F.get("seen.n", (place - silent).cast("int")))
+                        for place in (F.floor(at), F.ceil(at)))
+        return lower + (upper - lower) * (at - F.floor(at))
+
+    fenced = series.withColumn("q1", quartile(0.25)).withColumn("q3", quartile(0.75)).select(
+        "item_id", "seen", (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("fence"))
+    return fenced.select("item_id", "fence", F.inline("seen")).where((F.col("n") > F.col("fence")) & (F.col("n") >= least)).select(
+        "item_id", "month", "n_reviews", F.col("n").alias("n_not_recommended"), "fence")
+
+
+def sentiment_word_evidence_table(typed: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per word used in any review: reviews using it, how many of them recommend, and its lexicon polarity if it has one.
+
+    ``lift`` is the share of recommending reviews among those using the word, minus that share among all reviews.
+    Equal reviews count once, a word once per review. Every review also counts for the null word, so that
+    one pass over the texts gives the overall share too.
+    """
+    ensure_checkpoint_dir(typed.sparkSession)
+    rows = typed.where(F.col("recommend").isNotNull()).distinct()
+    words = F.filter(F.array_distinct(tokens(F.col("review"))), lambda word: word.rlike(r"\p{L}"))
+    every = F.array(F.lit(None).cast("string"))
+    used = rows.select("recommend", F.explode(F.concat(F.coalesce(words, F.array().cast("array<string>")), every)).alias("word"))
+    counts = used.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_if("recommend").alias("n_recommended")).checkpoint()
+    share = F.col("n_recommended") / F.col("n_reviews")
+    overall = counts.where("word is null").select(share).scalar()
+    return counts.where("word is not null").join(lexicon.select("word", "polarity"), "word", "left").select(
+        "word", "n_reviews", "n_recommended", (share - overall).alias("lift"), "polarity")
+
+
 def review_volume_by_month_table(reviews: DataFrame) -> DataFrame:
     rows = reviews.where(F.col("posted").isNotNull())
     return rows.groupBy(F.trunc("posted", "month").alias("month")).agg(
@@ -230,6 +278,15 @@ def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_language_mix_table(Inputs(spark, data_dir).typed_reviews)
 
 
+def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_bursts_table(Inputs(spark, data_dir).typed_reviews)
+
+
+def sentiment_word_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return sentiment_word_evidence_table(inp.typed_reviews, inp.raw.sentiment_lexicon)
+
+
 def review_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_volume_by_month_table(Inputs(spark, data_dir).reviews)
 
@@ -324,6 +381,32 @@ SELECT item_id, COUNT(*) AS n_reviews, COUNT(*) FILTER (WHERE recommend) AS n_re
 FROM reviews GROUP BY item_id
 """
 
+REVIEW_BURSTS_SQL = f"""
+WITH months AS (
+  SELECT item_id, CAST(date_trunc('month', posted) AS DATE) AS month, COUNT(*) AS n_reviews,
+         COUNT(*) FILTER (WHERE recommend = false) AS n_not_recommended
+  FROM (SELECT DISTINCT * FROM ({cleaning.CLEAN_REVIEWS_SQL})) WHERE posted IS NOT NULL GROUP BY 1, 2),
+spans AS (SELECT item_id, UNNEST(generate_series(first, last, INTERVAL 1 MONTH)) AS month
+          FROM (SELECT item_id, MIN(month) AS first, MAX(month) AS last FROM months GROUP BY item_id)),
+series AS (SELECT item_id, COALESCE(n_not_recommended, 0) AS n FROM spans LEFT JOIN months USING (item_id, month)),
+quartiles AS (SELECT item_id, quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.75) AS q3 FROM series GROUP BY item_id)
+SELECT item_id, month, n_reviews, n_not_recommended, q3 + 1.5 * (q3 - q1) AS fence
+FROM months JOIN quartiles USING (item_id)
+WHERE n_not_recommended > q3 + 1.5 * (q3 - q1) AND n_not_recommended >= 2
+"""
+
+SENTIMENT_WORD_EVIDENCE_SQL = f"""
+WITH reviews AS (SELECT row_number() OVER () AS rid, recommend, review
+                 FROM (SELECT DISTINCT * FROM ({cleaning.CLEAN_REVIEWS_SQL})) WHERE recommend IS NOT NULL),
+used AS (SELECT DISTINCT rid, recommend, word
+         FROM (SELECT rid, recommend, UNNEST(regexp_extract_all(lower(review), '[\\p{{L}}'']+')) AS word FROM reviews)
+         WHERE regexp_matches(word, '\\p{{L}}')),
+counts AS (SELECT word, COUNT(*) AS n_reviews, COUNT(*) FILTER (WHERE recommend) AS n_recommended FROM used GROUP BY word)
+SELECT word, n_reviews, n_recommended,
+       n_recommended / n_reviews - (SELECT AVG(CAST(recommend AS INT)) FROM reviews) AS lift, polarity
+FROM counts LEFT JOIN sentiment_lexicon USING (word)
+"""
+
 REVIEW_VOLUME_BY_MONTH_SQL = f"""{_REVIEWS}
 SELECT CAST(date_trunc('month', posted) AS DATE) AS month, COUNT(*) AS n_reviews,
        COUNT(*) FILTER (WHERE recommend) AS n_recommended, COUNT(*) FILTER (WHERE sentiment_analysis = 0) AS n_negative
