@@ -58,6 +58,44 @@ def flatten_libraries(libraries: DataFrame) -> DataFrame:
     return libraries.select("user_id", F.inline("items"))
 
 
+def unified_catalog(catalog: DataFrame, libraries: DataFrame, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per game known from any catalog record, library entry or review, and the catalog records without an id.
+
+    A record without an id takes the one in its reviews address. Where records of a game differ, the smallest value
+    of each column counts, nulls first within lists; null, blank text and empty lists are no values. A title comes
+    from the title, else the app_name, else the name in libraries. ``source`` is the first of catalog, library and
+    review that knows the game. ``reviews`` are typed rows.
+    """
+    kept = catalog.where(non_null_count(catalog.columns) >= GAMES_MIN_VALUES)
+    address_id = F.regexp_extract("reviews_url", "/app/([0-9]+)", 1)
+    game_id = digits_to_long(F.when(F.col("id").isNull(), address_id).otherwise(F.col("id")))
+    quarantine = kept.where(game_id.isNull()).withColumn("reason", F.lit("no readable id"))
+
+    def text(col: Column) -> Column:
+        return F.when(col.rlike(r"[^ ]"), col)
+
+    def name(col: Column) -> Column:
+        return text(F.trim(F.lower(col)))
+
+    def filled(col: Column) -> Column:
+        return F.when(F.size(col) > 0, col)
+
+    records = kept.where(game_id.isNotNull()).select(
+        game_id.alias("id"), F.lit(0).alias("_source"), name(F.col("title")).alias("title"), name(F.col("app_name")).alias("app_name"),
+        filled(F.col("genres")).alias("genres"), filled(F.col("tags")).alias("tags"), iso_date(F.col("release_date")).alias("release_date"),
+        text(F.col("price")).alias("price"), text(F.col("developer")).alias("developer"))
+    # Library entries and reviews shrink to their distinct games and names before they meet the catalog.
+    listed = flatten_libraries(libraries).dropna(subset=ITEMS_COLUMNS).select(
+        digits_to_long(F.col("item_id")).alias("id"), F.lit(1).alias("_source"), name(F.col("item_name")).alias("item_name"))
+    reviewed = reviews.select(F.col("item_id").alias("id"), F.lit(2).alias("_source"))
+    known = records.unionByName(listed.where("id is not null").distinct(), allowMissingColumns=True).unionByName(
+        reviewed.distinct(), allowMissingColumns=True)
+    best = known.groupBy("id").agg(*[F.min(c).alias(c) for c in known.columns if c != "id"])
+    source = F.element_at(F.array(F.lit("catalog"), F.lit("library"), F.lit("review")), F.col("_source") + 1)
+    return best.select("id", source.alias("source"), F.coalesce("title", "app_name", "item_name").alias("title"),
+                       *[c for c in GAMES_COLUMNS if c not in ("id", "title")]), quarantine
+
+
 def clean_items(libraries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed playtime table: one distinct row per owned game.
 
@@ -206,6 +244,11 @@ WHERE (CAST(id IS NOT NULL AS INT) + CAST(title IS NOT NULL AS INT) + CAST(app_n
   AND (id IS NULL OR (regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL))
 """
 
+def _unified_list(name: str) -> str:
+    """The smallest list of a column: element by element, nulls first."""
+    return (f"arg_min({name}, list_transform({name}, lambda x: CASE WHEN x IS NULL THEN '' ELSE 'x' || x END)) "
+            f"FILTER (WHERE len({name}) > 0) AS {name}")
+
 
 def _month_case(expr: str) -> str:
     whens = " ".join(f"WHEN '{name}' THEN {number}" for name, number in MONTH_NUMBERS.items())
@@ -272,6 +315,31 @@ SELECT user_id, user_url, item_id, posted, recommend, review, CAST(sentiment_ana
 FROM ({REVIEW_SCORES_SQL})
 """
 
+UNIFIED_CATALOG_SQL = f"""
+WITH records AS (
+  SELECT TRY_CAST(CASE WHEN id IS NULL THEN regexp_extract(reviews_url, '/app/([0-9]+)', 1)
+                       WHEN regexp_full_match(id, '[0-9]+') THEN id END AS BIGINT) AS gid, *
+  FROM game_catalog
+  WHERE len(list_filter([id IS NULL, title IS NULL, app_name IS NULL, genres IS NULL, tags IS NULL, specs IS NULL,
+                         release_date IS NULL, price IS NULL, publisher IS NULL, developer IS NULL,
+                         reviews_url IS NULL, early_access IS NULL], lambda missing: NOT missing)) >= 5),
+catalog AS (
+  SELECT gid AS id, MIN(NULLIF(trim(lower(title)), '')) AS title, MIN(NULLIF(trim(lower(app_name)), '')) AS app_name,
+         {_unified_list("genres")}, {_unified_list("tags")},
+         MIN(CASE WHEN regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                  THEN CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) END) AS release_date,
+         MIN(price) FILTER (WHERE trim(price) <> '') AS price,
+         MIN(developer) FILTER (WHERE trim(developer) <> '') AS developer
+  FROM records WHERE gid IS NOT NULL GROUP BY gid),
+library AS (SELECT item_id AS id, MIN(NULLIF(trim(lower(item_name)), '')) AS item_name FROM ({CLEAN_ITEMS_SQL}) GROUP BY item_id),
+reviewed AS (SELECT DISTINCT item_id AS id FROM ({REVIEWS_UNSCORED_SQL}))
+SELECT id, CASE WHEN id IN (SELECT id FROM catalog) THEN 'catalog' WHEN id IN (SELECT id FROM library) THEN 'library'
+                ELSE 'review' END AS source,
+       COALESCE(title, app_name, item_name) AS title, genres, tags, release_date, price, developer
+FROM (SELECT id FROM catalog UNION SELECT id FROM library UNION SELECT id FROM reviewed)
+LEFT JOIN catalog USING (id) LEFT JOIN library USING (id)
+"""
+
 REVIEW_FACTS_SQL = f"""
 SELECT r.posted, g.title, r.sentiment_analysis, r.recommend, g.release_date,
        CAST(year(r.posted) AS INT) AS posted_year

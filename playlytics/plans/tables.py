@@ -43,6 +43,13 @@ def games_from_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return _store(spark, path, "games_from_json_lines", games, bad)
 
 
+def unify_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one complete row per game of the catalog, libraries and reviews (records without an id quarantined)."""
+    inp = Inputs(spark, data_dir)
+    games, bad = cleaning.unified_catalog(inp.raw.game_catalog, inp.raw.user_libraries, inp.typed_reviews)
+    return _store(spark, data_dir, "unified_games", games, bad)
+
+
 def clean_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the playtime table (bad item ids quarantined) and return it."""
     items, bad = cleaning.clean_items(Inputs(spark, data_dir).raw.user_libraries)
@@ -155,6 +162,22 @@ def export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv(spark, path, reviews.schema)
 
 
+def load_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export games, reviews and review facts as CSV, load them with the types found in their text and report these.
+
+    One row per table and column: its type, the table's rows and the column's values. The loaded tables are stored.
+    """
+    inp = Inputs(spark, data_dir)
+    found = []
+    for name, table in (("games", inp.games), ("reviews", inp.reviews), ("review_facts", inp.facts)):
+        path = new_version(table_path(spark, data_dir, f"csv/{name}"))
+        files.write_csv(table, path)
+        loaded, profile = files.read_csv_finding_types(spark, path)
+        write_table(loaded, table_path(spark, data_dir, f"from_csv/{name}"))
+        found += [(name, *column) for column in profile]
+    return spark.createDataFrame(found, "table_name string, column_name string, data_type string, n_rows long, n_values long")
+
+
 def export_games_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the game table as CSV, list columns as JSON text, and return it read back."""
     games = Inputs(spark, data_dir).games
@@ -175,6 +198,7 @@ CLEAN_GAMES_SQL = cleaning.CLEAN_GAMES_SQL
 CLEAN_ITEMS_SQL = cleaning.CLEAN_ITEMS_SQL
 CLEAN_ITEMS_NUMERIC_IDS_SQL = cleaning.CLEAN_ITEMS_NUMERIC_IDS_SQL
 CLEAN_REVIEWS_SQL = cleaning.CLEAN_REVIEWS_SQL
+UNIFY_CATALOG_SQL = cleaning.UNIFIED_CATALOG_SQL
 BUILD_REVIEW_FACTS_SQL = cleaning.REVIEW_FACTS_SQL
 # CSV keeps every value except that an empty string may come back as null.
 EXPORT_REVIEWS_CSV_SQL = f"""

@@ -2,8 +2,8 @@
 
 The catalog crawl is delivered as newline-delimited JSON whose list columns
 may hold a bare ``NaN``; exported tables are CSV with a header, their list
-columns written as JSON text. All readers take a declared schema so types
-never depend on inference.
+columns written as JSON text. Readers take a declared schema; for CSV files
+that come without one, ``read_csv_finding_types`` looks at every value.
 """
 
 from __future__ import annotations
@@ -44,6 +44,43 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
+# What every value of a column must match, and convert to, for the column to have a type; the first that fits counts.
+INTEGER, DECIMAL = r"-?[0-9]+", r"-?[0-9]+\.[0-9]+"
+VALUE_PATTERNS = {
+    "bigint": rf"^{INTEGER}\z",
+    "double": rf"^({INTEGER}|{DECIMAL})\z",
+    "boolean": r"^(?i:true|false)\z",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+}
+
+
+def _fits(col: Column, data_type: str) -> Column:
+    fits = col.rlike(VALUE_PATTERNS[data_type]) & col.try_cast(data_type).isNotNull()
+    if data_type == "double":  # whole numbers beyond 64 bits, such as long account numbers, would lose digits
+        fits &= col.contains(".") | col.try_cast("bigint").isNotNull()
+    return fits
+
+
+def read_csv_finding_types(spark: SparkSession, path: str) -> tuple[DataFrame, list[tuple[str, str, int, int]]]:
+    """CSV files with a header row, typed by their text, and per column its name, type, rows and values.
+
+    All values decide, in one pass over the files: a column is ``bigint``, ``double``, ``boolean`` or ``date`` when
+    each of its values is one, else ``string``. Null and empty text are missing values; a column without values
+    is ``string``. Nothing is trimmed.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    text = raw.toDF(*[f"c{n}" for n in range(len(raw.columns))])
+    counts = [F.struct(F.count_if(F.col(c) != "").alias("values"), *[
+        F.count_if((F.col(c) != "") & _fits(F.col(c), data_type)).alias(data_type) for data_type in VALUE_PATTERNS]).alias(c)
+        for c in text.columns]
+    found = text.agg(F.count(F.lit(1)).alias("rows"), *counts).first()
+    types = [next((t for t in VALUE_PATTERNS if found[c]["values"] and found[c][t] == found[c]["values"]), "string")
+             for c in text.columns]
+    typed = text.select(*[F.when(F.col(c) != "", F.col(c)).cast(t).alias(name)
+                          for c, t, name in zip(text.columns, types, raw.columns)])
+    return typed, [(name, t, found["rows"], found[c]["values"]) for c, t, name in zip(text.columns, types, raw.columns)]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files with a header row, list and map columns as JSON text."""
     flat = df.select(*[
