@@ -2,7 +2,9 @@
 
 import pytest
 
+from playlytics.operators import cleaning
 from playlytics.plans import playtime, reviews, similarity
+from playlytics.sources.raw import GAME_CATALOG, USER_LIBRARIES
 
 GAMES = """SELECT * FROM VALUES
   (10, 'iron front',    array('Action'),             array('Action', 'FPS'),  DATE'2000-11-01', '9.99'),
@@ -67,3 +69,25 @@ def test_sentiment_by_release_and_posted_year(spark):
 def test_similar_games(games):
     found = {r.id: r.score for r in similarity.similar_items_table(games, 10).collect()}
     assert found == pytest.approx({20: 1.0, 50: 0.822653, 40: 0.233948, 30: 0.0, 60: 0.0}, abs=1e-6)
+
+
+def test_unified_catalog_finds_ids_and_skips_blank_values(spark):
+    def record(id=None, title=None, app_name=None, genres=None, tags=None, price=None, developer=None, url=None):
+        return (id, title, app_name, genres, tags, ["s"], None, price, "p", developer, url, False)
+
+    catalog = spark.createDataFrame([
+        record("1", " Zed ", genres=["b"], price=" ", developer="d", url="x"), record("1", "ABLE", genres=[None, "z"], tags=[], price="5"),
+        record(None, None, "Named", genres=[], developer=" ", url="http://store/app/2/reviews"), record("3", " ", None, ["g"], ["t"]),
+        record("x4", "bad", genres=["g"], url="http://store/app/4/"), record(None, "no id", genres=["g"], url="http://store/"),
+        ("5", "too few values", *[None] * 10),
+    ], GAME_CATALOG)
+    libraries = spark.createDataFrame([{"user_id": "u", "items": [
+        {"item_id": i, "item_name": name, "playtime_forever": 1} for i, name in (("3", "Third "), ("6", "Six"), ("6", "FIVE"), ("?", "n"))]}],
+        USER_LIBRARIES)
+    reviews = spark.createDataFrame([(6,), (7,), (7,)], "item_id long")
+    games, bad = cleaning.unified_catalog(catalog, libraries, reviews)
+    assert sorted(tuple(r) for r in games.collect()) == [
+        (1, "catalog", "able", [None, "z"], None, None, "5", "d"), (2, "catalog", "named", None, None, None, None, None),
+        (3, "catalog", "third", ["g"], ["t"], None, None, None), (6, "library", "five", None, None, None, None, None),
+        (7, "review", None, None, None, None, None, None)]
+    assert sorted(r.title for r in bad.collect()) == ["bad", "no id"]
