@@ -150,8 +150,11 @@ def _meet(percent: int):
         rows = pd.concat(parts, ignore_index=True)
         ties = rows[rows["size"] == 0]
         rows = rows[rows["size"] > 0]
-        order = np.argsort(rows["token"].to_numpy(), kind="stable")
+        order = np.lexsort((rows["node"].to_numpy(), rows["token"].to_numpy()))
         token, node, size, place = (rows[c].to_numpy()[order] for c in ("token", "node", "size", "place"))
+        # Copies of a text that several tasks read are one node.
+        once = np.concatenate((np.ones(min(1, len(token)), bool), (token[1:] != token[:-1]) | (node[1:] != node[:-1])))
+        token, node, size, place = token[once], node[once], size[once], place[once]
         start, length = _runs(token)
         found = [(ties["token"].to_numpy(), ties["node"].to_numpy(), np.zeros(len(ties), np.int64))]
         hot = length > HOT

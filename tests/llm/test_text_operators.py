@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -45,6 +46,14 @@ def test_near_duplicates_match_brute_force(spark):
         (found[i].n_shingles, found[i].component_id, found[i].n_links) for i in range(len(texts))]
 
 
+def test_copies_read_by_several_tasks_are_one_document_to_the_join():
+    # 40 documents share an n-gram: too few to make it hot, however often their texts are repeated.
+    rows = pd.DataFrame({"token": 7, "node": range(40), "size": np.arange(40) % 4 * 30 + 100, "place": 0})
+    once, often = (pd.concat(ngram_join._meet(80)(iter([rows] * copies))).sort_values(["a", "b"], ignore_index=True) for copies in (1, 5))
+    assert len(once) and (once["met"] == 1).all() and (once["need"] > 1).all()
+    pd.testing.assert_frame_equal(once, often)
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_equals_the_tokenizer_library(file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
