@@ -25,8 +25,9 @@ from playlytics.llm.shingles import mix, shingle_sets
 from playlytics.session import ensure_checkpoint_dir
 
 # Occurrences are counted in a table of 2**COUNT_BITS hashed counters: it only orders n-grams by
-# rarity, so shared counters cost some speed but never a link.
-COUNT_BITS = 20
+# rarity, so shared counters cost some speed but never a link. An n-gram of more than ``HOT`` documents
+# must stand out from the rare ones that share a counter, or frequent n-grams get into the prefixes.
+COUNT_BITS = 22
 # Membership bits that tell which sets are needed for the comparison; false hits are dropped by a join.
 MEMBER_BITS = 23
 CHUNKS = 8
@@ -44,23 +45,30 @@ def _node(found: np.ndarray) -> int:
 
 
 def _chunks(counts: np.ndarray) -> pd.DataFrame:
-    parts = np.split(counts.astype(np.uint32), CHUNKS)
-    return pd.DataFrame({"chunk": range(CHUNKS), "counts": [zlib.compress(p.tobytes(), 1) for p in parts]})
+    """Counters above 0 in parts of the table: the steps from one to the next, then their values."""
+    packed = []
+    for part in np.split(counts, CHUNKS):
+        used = np.flatnonzero(part)
+        packed.append(zlib.compress(np.concatenate((np.diff(used, prepend=0), part[used])).astype(np.uint32).tobytes(), 1))
+    return pd.DataFrame({"chunk": range(CHUNKS), "counts": packed})
 
 
-def _add_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for chunk, counts in zip(batch["chunk"], batch["counts"]):
-            part = np.frombuffer(zlib.decompress(counts), np.uint32)
-            total[chunk] = total[chunk] + part if chunk in total else part.astype(np.uint64)
-    levels = [np.minimum(np.round(6 * np.log2(1 + part)), 255).astype(np.uint8).tobytes() for part in total.values()]
-    yield pd.DataFrame({"chunk": list(total), "levels": levels})
+def _add_chunks(size: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, counts in zip(batch["chunk"], batch["counts"]):
+                steps, values = np.split(np.frombuffer(zlib.decompress(counts), np.uint32), 2)
+                total.setdefault(chunk, np.zeros(size // CHUNKS, np.int64))[np.cumsum(steps, dtype=np.int64)] += values
+        for chunk, part in total.items():
+            levels = np.minimum(np.round(6 * np.log2(1 + part)), 255).astype(np.uint8)
+            yield pd.DataFrame({"chunk": [chunk], "levels": [levels.tobytes()]})
+    return run
 
 
 def _levels(chunks: DataFrame, size: int) -> np.ndarray:
     """Add up hashed counters on the executors and fetch them as one byte each (their logarithm)."""
-    rows = chunks.repartition(CHUNKS, "chunk").mapInPandas(_add_chunks, "chunk int, levels binary").collect()
+    rows = chunks.repartition(CHUNKS, "chunk").mapInPandas(_add_chunks(size), "chunk int, levels binary").collect()
     out = np.zeros((CHUNKS, size // CHUNKS), np.uint8)
     for row in rows:
         out[row.chunk] = np.frombuffer(row.levels, np.uint8)
@@ -74,7 +82,7 @@ def _slot(values: np.ndarray, bits: int) -> np.ndarray:
 def _describe(width: int):
     """Per document its set size and fingerprint; per task the hashed counts of its n-grams."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, seen = np.zeros(1 << COUNT_BITS, np.int64), set()
+        counts, seen = np.zeros(1 << COUNT_BITS, np.uint32), set()
         for batch in batches:
             sizes, nodes = [], []
             for found in shingle_sets(batch["text"], width):
