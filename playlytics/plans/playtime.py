@@ -101,11 +101,16 @@ def genre_year_playtime_table(items: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def user_genre_playtime_table(items: DataFrame, games: DataFrame) -> DataFrame:
-    """Player × genre: total playtime and distinct games (release dates not needed)."""
-    pairs = G.join_catalog(G.playtime_per_player_game(items), G.games_by_genre(games, dated=False))
+    """Player × genre: total playtime and distinct games (release dates not needed).
+
+    Catalog rows that repeat an id and genre are counted before the join. Each game then meets a player's
+    genre once, and no task has to keep all players' games to tell repeats apart.
+    """
+    listed = G.games_by_genre(games, dated=False).groupBy("_gid", "genre").agg(F.count(F.lit(1)).alias("times"))
+    pairs = G.join_catalog(G.playtime_per_player_game(items), listed)
     return pairs.groupBy("user_id", "genre").agg(
-        F.sum("playtime").cast("bigint").alias("playtime"),
-        F.count_distinct("item_id").alias("n_games"),
+        F.sum(F.col("playtime") * F.col("times")).cast("bigint").alias("playtime"),
+        F.count(F.lit(1)).alias("n_games"),
     )
 
 
