@@ -1,5 +1,6 @@
 """Approximate queries within their bounds, exact neighbours, and the learned models."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,17 @@ def test_recommend_classifier_reports_held_out_quality(spark, sf001):
     assert row.accuracy >= row.majority_accuracy - 0.05
 
 
+def test_best_of_rows_equals_sorting_every_row():
+    pick = np.random.default_rng(1)
+    for n, k in ((5, 10), (10, 10), (11, 10), (300, 5), (5000, 10)):
+        scores = pick.integers(0, 50, (40, n)).astype(np.float32)
+        scores[pick.random(scores.shape) < 0.3] = -np.inf
+        scores[0] = -np.inf
+        expected = [(row, column, rank) for row, line in enumerate(scores) for rank, column in enumerate(
+            [c for c in np.argsort(-line, kind="stable") if line[c] > -np.inf][:k], 1)]
+        assert list(zip(*(part.tolist() for part in models.best_of_rows(scores, k)))) == expected
+
+
 def test_user_item_recommendations_skip_owned_games(spark, sf001):
     recs = models.user_item_recommendations(spark, sf001)
     owned = tables.clean_items(spark, sf001).select("user_id", "item_id")
