@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from playlytics.operators import cleaning
 from playlytics.plans import tables
 from playlytics.plans.inputs import Inputs
 from playlytics.sources import files
@@ -74,6 +75,12 @@ def test_csv_without_rows_is_text(spark, tmp_path):
     assert profile == [("a", "string", 0, 0), ("b", "string", 0, 0)] and loaded.count() == 0
 
 
+def test_reviews_are_scored_once_for_both_exports(spark, odd, monkeypatch):
+    scored, score = [], cleaning.with_sentiment
+    monkeypatch.setattr(cleaning, "with_sentiment", lambda rows, *args, **kwargs: scored.append(1) or score(rows, *args, **kwargs))
+    assert tables.load_csv_tables(spark, odd).count() and len(scored) == 1
+
+
 def test_exported_tables_load_with_their_types(spark, odd):
     found = {(r.table_name, r.column_name): r for r in tables.load_csv_tables(spark, odd).collect()}
     inp = Inputs(spark, odd)
