@@ -24,7 +24,7 @@ ROUNDS = 3
 KEY_BITS = 22
 KEY_STEP = np.uint64(0x9E3779B97F4A7C15)
 LONGEST = 40
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 5_000
 # Words times languages that are learned from at once.
 CELLS_AT_ONCE = 40_000
 SMOOTHING = 0.05
