@@ -16,7 +16,7 @@ import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +83,15 @@ class ByteBpe:
             raise ValueError("the vocabulary's ids do not follow the order of its merges")
         # Ids are ranks, then; the end mark alone never stays, as its merges come first.
         ranks = self.ids | ({WORD_END: vocabulary["ÿ"]} if suffix else {})
-        self.merge_word = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+        self.merge_lines = None
+        if suffix and not speculate:
+            # Words hold no white space, so a line break can stand for their end and many are merged in one call.
+            lines = {token.replace(WORD_END, b"\n"): i for token, i in ranks.items() if b"\n" not in token}
+            self.merge_lines = tiktoken.Encoding("lines", pat_str=r"[^\n]*\n", mergeable_ranks=lines, special_tokens={}).encode_to_numpy
+            self.ends_word = np.zeros(self.size, bool)
+            self.ends_word[[i for token, i in lines.items() if token.endswith(b"\n")]] = True
+        else:
+            self.merge_word = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
         self.valid: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -97,6 +105,7 @@ class ByteBpe:
         self.is_plain = frozenset(filter(re.compile(rf"[\x1c-\x1f{rare}]").match, map(chr, range(sys.maxunicode + 1)))).isdisjoint
         self.plain_words = self._pattern(r"[^\W\d_]", r"\d", r"\s")
         self.rare_words = self._pattern(rf"[^\W_\d{rare}]", rf"\d{rare}", SPACE)
+        self.between_spaces = re.compile(f"[^{SPACE}]+").findall
 
     def _pattern(self, letter: str, digit: str, space: str) -> Callable[[str], list[str]]:
         """The tokenizer's way of splitting a text into words; white space is dropped where words have an end mark."""
@@ -106,9 +115,29 @@ class ByteBpe:
         return re.compile(f"{short}| ?{letter}+| ?[{digit}]+| ?{other}+|[{space}]+(?![^{space}])|[{space}]+").findall
 
     def _words(self, text: str) -> list[str]:
-        text = self._normal(text)
         return (self.plain_words if self.is_plain(text) else self.rare_words)(text)
 
+    def _units(self, text: str) -> list[str]:
+        """What a text is encoded by, each distinct one once: its words, or where these drop white space, all
+        between two spaces, so that only units new to a worker are searched for words."""
+        text = self._normal(text)
+        if not self.end:
+            return self._words(text)
+        return self.between_spaces(text) if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")) else text.split()
+
+    def _encode_units(self, units: list[str]) -> Iterator[bytes]:
+        """Encodings of distinct units."""
+        split = [(unit,) if not self.end or unit.isalpha() else self._words(unit) for unit in units]
+        if self.merge_lines:
+            ids = self.merge_lines("\n".join(chain.from_iterable(split)) + "\n")
+            ends = np.concatenate(([0], np.flatnonzero(self.ends_word[ids]) + 1))
+        else:
+            words = [word.encode() + self.end for word in chain.from_iterable(split)]
+            found = (self.encode_words if self.speculate else self.merge)(words)
+            ids, ends = np.fromiter(chain.from_iterable(found), "<u4"), np.cumsum([0, *map(len, found)])
+        raw, ends = ids.astype("<u4").tobytes(), (4 * ends[np.cumsum([0, *map(len, split)])]).tolist()
+        return (raw[a:b] for a, b in zip(ends, ends[1:]))
+
     def merge(self, words: list[bytes]) -> list[list[int]]:
         """Exact encodings: apply the merge of lowest rank, leftmost first, until none is left."""
         return [self.merge_word(word) for word in words]
@@ -161,7 +190,7 @@ class ByteBpe:
         for text in texts:
             text = text or ""
             parts = self.at_added.split(text) if self.at_added and "<" in text else [text]
-            waiting.append([[p] if k % 2 else self._words(p) for k, p in enumerate(parts)])
+            waiting.append([[p] if k % 2 else self._units(p) for k, p in enumerate(parts)])
             size += len(text)
             if size > BATCH_CHARS:
                 yield from self._encode(waiting)
@@ -179,10 +208,7 @@ class ByteBpe:
         known.update((word, self.older[word]) for word in met)
         new = list(unseen - met)
         if new:
-            found = (self.encode_words if self.speculate else self.merge)([w.encode() + self.end for w in new])
-            ids = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-            ends = [4 * n for n in accumulate(map(len, found), initial=0)]
-            known.update((word, ids[a:b]) for word, a, b in zip(new, ends, ends[1:]))
+            known.update(zip(new, self._encode_units(new)))
         for parts in split:
             yield b"".join(b"".join(map(known.__getitem__, words)) if k % 2 == 0
                            else self.added[words[0]].to_bytes(4, "little") for k, words in enumerate(parts))

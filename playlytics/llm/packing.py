@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,8 +26,8 @@ class Packer:
     """Packs the examples of one task; ``closed`` collects the pieces of finished sequences."""
 
     def __init__(self, tokens: int, segments: int, loss_tokens: int, first_id: int = 0):
-        self.limits = np.array([tokens, segments, loss_tokens], np.int64)
-        self.room = np.tile(self.limits, (OPEN_SEQUENCES, 1))
+        self.limits = (tokens, segments, loss_tokens)
+        self.room = [self.limits] * OPEN_SEQUENCES
         self.pieces: list[list[tuple]] = [[] for _ in range(OPEN_SEQUENCES)]
         self.next_id = first_id
         self.closed: list[tuple] = []
@@ -42,8 +41,9 @@ class Packer:
 
     def _put(self, at: int, piece: tuple, loss: int) -> None:
         self.pieces[at].append(piece)
-        self.room[at] -= (piece[4], 1, loss)
-        if self.room[at].min() <= 0:
+        tokens, segments, loss_tokens = self.room[at]
+        self.room[at] = tokens - piece[4], segments - 1, loss_tokens - loss
+        if min(self.room[at]) <= 0:
             self._close(self.pieces[at])
             self.pieces[at], self.room[at] = [], self.limits
 
@@ -51,15 +51,19 @@ class Packer:
         """Place one example: little-endian 32-bit ids, the first ``no_loss`` of which bear no loss."""
         start, end = 0, len(ids) // 4
         while start < end:
-            needs = np.array([end - start, 1, max(0, end - max(start, no_loss))])
-            fits = (self.room >= needs).all(1)
-            if fits.any():
-                at = int(np.where(fits, (self.room / self.limits) @ (needs / self.limits), -1).argmax())
-                length = end - start
-            else:
-                lengths = np.minimum(self.room[:, 0], max(no_loss - start, 0) + self.room[:, 2])
-                at = int(lengths.argmax())
-                length = min(end - start, int(lengths[at]))
+            length, loss = end - start, max(0, end - max(start, no_loss))
+            # An example's own shares of the limits, over the limits again: its product with the free room.
+            by_tokens, by_segments, by_loss = (need / limit ** 2 for need, limit in zip((length, 1, loss), self.limits))
+            at, best = -1, -1.0
+            for k, (tokens, segments, loss_tokens) in enumerate(self.room):
+                if tokens >= length and loss_tokens >= loss:
+                    product = tokens * by_tokens + segments * by_segments + loss_tokens * by_loss
+                    if product > best:
+                        at, best = k, product
+            if at < 0:
+                lengths = [min(tokens, max(no_loss - start, 0) + loss_tokens) for tokens, _, loss_tokens in self.room]
+                length = min(length, max(lengths))
+                at = lengths.index(max(lengths))
             loss = max(0, start + length - max(start, no_loss))
             self._put(at, (key, ids, no_loss, start, length), loss)
             start += length
@@ -67,7 +71,7 @@ class Packer:
     def finish(self) -> None:
         """Pour what open sequences hold into full ones; the rest into sequences as long as a power of two."""
         waiting = [p for pieces in self.pieces for p in pieces][::-1]
-        left, limits = sum(p[4] for p in waiting), self.limits.tolist()
+        left, limits = sum(p[4] for p in waiting), self.limits
         while waiting:
             target = limits[0] if left >= limits[0] else 1 << (left.bit_length() - 1)
             room, segments, loss, taken = target, limits[1], limits[2], []

@@ -67,6 +67,19 @@ def test_encoding_equals_the_tokenizer_library(file):
             assert own.decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def test_merged_lines_of_new_words_equal_the_tokenizer_library(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    own, library, pick = bpe.ByteBpe(open(path, encoding="utf-8").read(), speculate=False), Tokenizer.from_file(path), random.Random(6)
+    letters = "aeorst  \n\t'sdlm.,!?0123½²éß日本🎉́_-<|>İΣς\xa0\x1c\x85ABC"
+    texts = ["", " ", "<|endoftext|> a", "I'LL don't", "a" * 3000, *("".join(pick.choices(letters, k=40)) for _ in range(1500))]
+    ids = list(own.encode(texts))
+    for text, raw in zip(texts, ids):
+        assert np.frombuffer(raw, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+    # What a worker has met once is not searched for words again.
+    monkeypatch.setattr(own, "_words", None)
+    assert list(own.encode(texts)) == ids
+
+
 def test_packing_keeps_every_token_within_the_limits():
     pick, packer = random.Random(1), packing.Packer(64, 5, 40)
     examples = {k: (np.arange(pick.choice([1, 3, 30, 200]), dtype="<u4") + k, pick.randrange(20)) for k in range(300)}
