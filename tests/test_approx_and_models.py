@@ -104,6 +104,29 @@ def test_best_of_rows_equals_sorting_every_row():
         assert list(zip(*(part.tolist() for part in models.best_of_rows(scores, k)))) == expected
 
 
+def test_best_games_equal_scoring_all_and_most_are_passed_over():
+    pick = np.random.default_rng(3)
+    for n in (0, 3, 700, 5000):
+        features = (pick.integers(-3, 4, (n, 4)) * pick.pareto(1, (n, 1)).round()).astype(np.float32)
+        ids, tastes = pick.permutation(2 * n)[:n], pick.integers(-1, 2, (90, 4)).astype(np.float32)
+        tastes[:9] = 0
+        owned = [pick.choice(ids, min(n, count), replace=False) for count in pick.integers(1, 30, len(tastes))]
+        expected = []
+        for player, taste in enumerate(tastes):
+            order = sorted((-score, game) for score, game in zip((features @ taste).tolist(), ids.tolist()) if game not in owned[player])[:6]
+            expected += [(player, rank, game, -score) for rank, (score, game) in enumerate(order, 1)]
+        games = models.LongestFirst(ids, features)
+        found = games.best(tastes, np.repeat(np.arange(len(tastes)), [len(o) for o in owned]), np.concatenate(owned), 6)
+        assert sorted(zip(*(part.tolist() for part in found))) == expected
+    # Games of short factors can't reach anyone's best; not even their scores are looked at.
+    features = np.ones((5000, 4), np.float32)
+    features[600:] = 0.01
+    games = models.LongestFirst(np.arange(5000), features)
+    games.features[1024:] = np.nan
+    player, rank, game, score = games.best(np.array([[1, 1, 1, 1], [0, 0, 0, 0]], np.float32), np.array([0, 1]), np.array([0, 1]), 3)
+    assert game.tolist() == [1, 2, 3, 0, 2, 3] and score.tolist() == [4, 4, 4, 0, 0, 0]
+
+
 def test_user_item_recommendations_skip_owned_games(spark, sf001):
     recs = models.user_item_recommendations(spark, sf001)
     owned = tables.clean_items(spark, sf001).select("user_id", "item_id")
