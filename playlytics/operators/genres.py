@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.functions.text import genre_matches
+from playlytics.operators.cleaning import PLAYER_TASKS
 
 
 def games_matching(games: DataFrame, genre: str, dated: bool = True) -> DataFrame:
@@ -56,3 +57,11 @@ def join_catalog(per_key: DataFrame, catalog_rows: DataFrame) -> DataFrame:
     ids = catalog_rows.select(F.col("_gid").alias("item_id")).distinct()
     narrowed = per_key.join(ids, "item_id", "left_semi")
     return narrowed.join(catalog_rows, F.col("item_id") == F.col("_gid"), "inner").drop("_gid")
+
+
+def player_genres(items: DataFrame, catalog_rows: DataFrame) -> DataFrame:
+    """Players' games joined to catalog rows by genre, the rows of one player and genre together.
+
+    A player has few games of one genre, so rows are dealt out before they are summed, not after.
+    """
+    return join_catalog(playtime_per_player_game(items), catalog_rows).repartition(PLAYER_TASKS, "user_id", "genre")

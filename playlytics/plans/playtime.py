@@ -68,7 +68,7 @@ def peak_year_all_genres_table(items: DataFrame, games: DataFrame) -> DataFrame:
 
 def top_player_all_genres_table(items: DataFrame, games: DataFrame) -> DataFrame:
     """For every genre, its top player's playtime per release year (years above 0)."""
-    pairs = G.join_catalog(G.playtime_per_player_game(items), G.games_by_genre(games))
+    pairs = G.player_genres(items, G.games_by_genre(games))
     per_year = pairs.groupBy("genre", "user_id", "release_year").agg(F.sum("playtime").alias("playtime"))
     totals = per_year.groupBy("genre", "user_id").agg(F.sum("playtime").alias("total"))
     winners = argmax_by_group(totals, ["genre"], "total", "user_id").select("genre", "user_id")
