@@ -107,7 +107,7 @@ def user_genre_playtime_table(items: DataFrame, games: DataFrame) -> DataFrame:
     genre once, and no task has to keep all players' games to tell repeats apart.
     """
     listed = G.games_by_genre(games, dated=False).groupBy("_gid", "genre").agg(F.count(F.lit(1)).alias("times"))
-    pairs = G.join_catalog(G.playtime_per_player_game(items), listed)
+    pairs = G.player_genres(items, listed)
     return pairs.groupBy("user_id", "genre").agg(
         F.sum(F.col("playtime") * F.col("times")).cast("bigint").alias("playtime"),
         F.count(F.lit(1)).alias("n_games"),

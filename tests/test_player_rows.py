@@ -31,7 +31,7 @@ def test_entries_are_summed_per_game_after_one_shuffle(tables):
     assert sums.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60
 
 
-@pytest.mark.parametrize("ask", [playtime.top_player_all_genres_table, playtime.top_players_per_release_year_table])
+@pytest.mark.parametrize("ask", [playtime.top_player_all_genres_table, playtime.top_players_per_release_year_table, playtime.user_genre_playtime_table])
 def test_genres_are_summed_per_player_after_the_shuffle(tables, ask):
     found = ask(*tables)
     assert re.search(r"Exchange hashpartitioning\(user_id#\d+, genre#\d+, \d+\), REPARTITION_BY_NUM", plan(found))
