@@ -28,7 +28,7 @@ WORDS_AT_ONCE = 5_000
 # Words times languages that are learned from at once.
 CELLS_AT_ONCE = 40_000
 SMOOTHING = 0.05
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 BATCH_CHARS = 1 << 21
 UNKNOWN = "und"
 _letters = re.compile(r"[^\W\d_]+").findall

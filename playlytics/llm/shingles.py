@@ -11,7 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 20
+# Texts are hashed in blocks: working arrays are many times as large as their text, in every task.
+BLOCK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xBF58476D1CE4E5B9)
 _SPACE = np.zeros(256, bool)
